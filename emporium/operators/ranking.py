@@ -105,3 +105,58 @@ def percent_rank_score(rank: Column, n: Column, buckets: int = 5) -> Column:
         .otherwise(F.least(F.lit(buckets).cast("bigint"), _idiv((rank - 1) * buckets, n - 1) + 1))
         .cast("int")
     )
+
+
+def running_sum(
+    df: DataFrame,
+    partition: list[str],
+    order: list[Column],
+    weight: Column,
+    out: str = "running_sum",
+) -> DataFrame:
+    """Inclusive running sum of ``weight`` within each ``partition`` group, in ``order``.
+
+    ``order`` must make rows of one group totally ordered. The rows are sorted by group
+    and order, so one big group is spread over several range partitions; each partition
+    sums its own slice with a window bounded by the partition, and the totals of earlier
+    slices of the same group, at most one row per partition and group, are added back.
+    """
+    from pyspark.sql import Window
+
+    tagged = _materialize(
+        df.withColumn("_rs_w", weight)
+        .orderBy(*[F.col(p) for p in partition], *order)
+        .withColumn(_PART, F.spark_partition_id())
+        .withColumn(_MONO, F.monotonically_increasing_id())
+    )
+    keys = [_PART, *partition]
+    local_w = Window.partitionBy(*keys).orderBy(_MONO).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = tagged.withColumn("_rs_local", F.sum("_rs_w").over(local_w))
+    slices = tagged.groupBy(*keys).agg(F.sum("_rs_w").alias("_rs_t"))
+    before = Window.partitionBy(*partition).orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = slices.withColumn("_rs_off", F.sum("_rs_t").over(before)).select(
+        *[F.col(k).alias(f"_o{k}") for k in keys], "_rs_off"
+    )
+    cond = [F.col(k).eqNullSafe(F.col(f"_o{k}")) for k in keys]
+    joined = local.join(offsets, cond, "inner").drop(*[f"_o{k}" for k in keys])
+    zero = F.lit(0).cast(joined.schema["_rs_local"].dataType)
+    return joined.withColumn(out, F.col("_rs_local") + F.coalesce(F.col("_rs_off"), zero)).drop(
+        "_rs_w", "_rs_local", "_rs_off", _PART, _MONO
+    )
+
+
+def dense_rank_within(
+    df: DataFrame,
+    partition: list[str],
+    value: str,
+    descending: bool = True,
+    out: str = "dense_rank",
+) -> DataFrame:
+    """SQL ``DENSE_RANK()`` of ``value`` inside each group, over the distinct values only."""
+    v = F.col(value).desc_nulls_last() if descending else F.col(value).asc_nulls_first()
+    distinct = df.select(*partition, value).distinct()
+    ranked = running_sum(distinct, partition, [v], F.lit(1).cast("bigint"), out=out)
+    ranked = ranked.select(*[F.col(c).alias(f"_dr_{c}") for c in [*partition, value]], out)
+    cond = [F.col(c).eqNullSafe(F.col(f"_dr_{c}")) for c in [*partition, value]]
+    res = df.join(ranked, cond, "inner")
+    return res.drop(*[f"_dr_{c}" for c in [*partition, value]]).withColumn(out, F.col(out).cast("int"))
