@@ -25,6 +25,14 @@ from emporium.functions.columns import (
 DELIVERED = "delivered"
 CURRENCY = "BRL"
 
+# Load lineage that the bridge and the facts carry forward from landed sources.
+LINEAGE_COLUMNS = ("_source_file", "_load_batch_id", "_loaded_at", "_source_row_number")
+
+
+def _lineage(df: DataFrame) -> list[str]:
+    return [c for c in LINEAGE_COLUMNS if c in df.columns]
+
+
 ORDER_TIME_COLUMNS = (
     "order_purchase_timestamp",
     "order_approved_at",
@@ -57,8 +65,10 @@ def customer_identity_bridge(customers: DataFrame, geolocation: DataFrame) -> Da
         "customer_zip_code_prefix",
         "customer_city",
         "customer_state",
+        *_lineage(customers),
     )
-    return geography_flag(base, "customer_zip_code_prefix", geolocation)
+    flagged = geography_flag(base, "customer_zip_code_prefix", geolocation)
+    return flagged.select(*[c for c in flagged.columns if c not in LINEAGE_COLUMNS], *_lineage(customers))
 
 
 def dim_customer(customers: DataFrame, orders: DataFrame, delivered: str = DELIVERED) -> DataFrame:
@@ -202,7 +212,7 @@ def fact_orders(
     reviews: DataFrame,
 ) -> DataFrame:
     """Order header with person id, purchase date key, child counts and presence flags."""
-    o = orders.select("order_id", "customer_id", "order_status", *ORDER_TIME_COLUMNS)
+    o = orders.select("order_id", "customer_id", "order_status", *ORDER_TIME_COLUMNS, *_lineage(orders))
     for df, name in ((items, "item_count"), (payments, "payment_record_count"), (reviews, "review_record_count")):
         o = o.join(child_counts(df, name), "order_id", "left")
     o = o.join(customers.select("customer_id", "customer_unique_id"), "customer_id", "inner")
@@ -221,6 +231,7 @@ def fact_orders(
         date_key("order_purchase_timestamp").alias("purchase_date_key"),
         *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in counts],
         *[F.when(F.coalesce(F.col(c), F.lit(0)) > 0, 1).otherwise(0).alias(f) for c, f in zip(counts, flags)],
+        *_lineage(orders),
     )
 
 
@@ -234,6 +245,7 @@ def fact_order_items(items: DataFrame, currency: str = CURRENCY) -> DataFrame:
         F.col("price").cast(MONEY).alias("price_brl"),
         F.col("freight_value").cast(MONEY).alias("freight_value_brl"),
         F.lit(currency).alias("currency_code"),
+        *_lineage(items),
     )
 
 
@@ -245,6 +257,7 @@ def fact_payments(payments: DataFrame, currency: str = CURRENCY) -> DataFrame:
         "payment_installments",
         F.col("payment_value").cast(MONEY).alias("payment_value_brl"),
         F.lit(currency).alias("currency_code"),
+        *_lineage(payments),
     )
 
 
@@ -259,6 +272,7 @@ def fact_reviews(reviews: DataFrame) -> DataFrame:
         "review_comment_message",
         "review_creation_date",
         "review_answer_timestamp",
+        *_lineage(reviews),
     )
 
 

@@ -306,3 +306,41 @@ FACT_REVIEWS_SQL = """
 SELECT review_id || ':' || order_id AS review_key, review_id AS source_review_id, order_id, review_score,
        review_comment_title, review_comment_message, review_creation_date, review_answer_timestamp FROM order_reviews
 """
+
+
+def category_leaders(spark: SparkSession, root: str, min_orders: int = 1000) -> DataFrame:
+    from emporium.operators import measures
+
+    return measures.category_leaders(category_performance(spark, root), None, min_orders)
+
+
+def mart_measures(spark: SparkSession, root: str) -> DataFrame:
+    from emporium.operators import measures
+
+    rollup = rollup_of(spark, root)
+    return measures.mart_measures(
+        marts.business_overview(rollup),
+        marts.monthly_performance(rollup),
+        category_performance(spark, root),
+        marts.customer_rfm(rollup),
+    )
+
+
+def streaming_monthly_performance(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The monthly mart kept current from a stream of the stored orders."""
+    from emporium.plans.profiles import default_output
+    from emporium.streaming.monthly import streaming_monthly_performance as run
+
+    c, i, p, r = _t(spark, root, "mkt_customers", "order_items", "order_payments", "order_reviews")
+    return run(spark, root, "mkt_orders.parquet", c, i, p, r, out or default_output(spark, "order-stream"))
+
+
+CATEGORY_LEADERS_SQL = f"""
+WITH c AS ({CATEGORY_PERFORMANCE_SQL})
+SELECT * FROM (SELECT 'top_gmv' AS leader, category_id, category_display_name, merchandise_gmv_brl::DOUBLE AS value
+               FROM c ORDER BY merchandise_gmv_brl DESC, category_display_name LIMIT 1)
+UNION ALL
+SELECT * FROM (SELECT 'worst_low_rating', category_id, category_display_name, low_rating_rate FROM c
+               WHERE orders >= 1000 AND low_rating_rate IS NOT NULL
+               ORDER BY low_rating_rate DESC, category_display_name LIMIT 1)
+"""
