@@ -29,6 +29,18 @@ WAREHOUSE_KEYS = {
 WAREHOUSE_TABLES = list(WAREHOUSE_KEYS)
 
 
+def materialize(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Compute each table once before several checks read it.
+
+    Tables are checkpointed into ``spark.checkpoint.dir`` when one is set (lineage cut,
+    safe against lost executors), else cached.
+    """
+    out = {}
+    for n, df in tables.items():
+        out[n] = df.checkpoint(eager=True) if df.sparkSession.sparkContext.getCheckpointDir() else df.cache()
+    return out
+
+
 def build_warehouse(s: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """The nine warehouse tables as lazy plans over the source tables."""
     return {
@@ -148,7 +160,7 @@ def warehouse_report(spark: SparkSession, s: dict[str, DataFrame | None], w: dic
 
 def warehouse_quality_gate(spark: SparkSession, root: str) -> DataFrame:
     s = quality.read_present(spark, root, MARKETPLACE_SOURCES)
-    w = build_warehouse(s) if all(v is not None for v in s.values()) else {}
+    w = materialize(build_warehouse(s)) if all(v is not None for v in s.values()) else {}
     return quality.gate(warehouse_report(spark, s, w), "warehouse_quality_gate")
 
 
@@ -247,8 +259,8 @@ def mart_report(spark: SparkSession, w: dict[str, DataFrame], s: dict[str, DataF
 
 def mart_quality_gate(spark: SparkSession, root: str) -> DataFrame:
     s = marketplace(spark, root)
-    w = build_warehouse(s)
-    return quality.gate(mart_report(spark, w, s, build_marts(spark, w, s)), "mart_quality_gate")
+    w = materialize(build_warehouse(s))
+    return quality.gate(mart_report(spark, w, s, materialize(build_marts(spark, w, s))), "mart_quality_gate")
 
 
 def reconcile_overview(spark, root):
@@ -261,7 +273,7 @@ def reconcile_overview(spark, root):
 
 def reconcile_rollups(spark, root):
     s = marketplace(spark, root)
-    m = build_marts(spark, {}, s)
+    m = materialize(build_marts(spark, {}, s))
     return quality.reconcile_rollups(m["overview"], m["monthly"], m["category"], m["segments"], s["mkt_orders"])
 
 
