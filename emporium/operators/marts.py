@@ -253,17 +253,23 @@ def category_performance(
         .join(dp, "product_id", "left")
         .withColumn("category_id", F.coalesce(F.col("category_pt"), F.lit(MISSING_CATEGORY)))
     )
-    sales = it.groupBy("category_id").agg(
-        F.first("category_pt", ignorenulls=True).alias("category_pt"),
-        F.first("category_en", ignorenulls=True).alias("category_en"),
-        F.first("category_translation_status", ignorenulls=True).alias("category_translation_status"),
-        F.count_distinct("order_id").alias("orders"),
-        F.count(F.lit(1)).alias("units_sold"),
-        money_sum("price").alias("merchandise_gmv_brl"),
-        F.avg(F.col("price").cast("double")).alias("average_item_price_brl"),
-        money_sum("freight_value").alias("freight_value_brl"),
+    # One row per (order, category): the distinct pairs that weight reviews, and partial
+    # sums that the category totals add up, so no distinct count needs its own expansion.
+    # The category's descriptive columns depend on its id alone, so they group along.
+    cat_cols = ["category_id", "category_pt", "category_en", "category_translation_status"]
+    per_order = it.groupBy("order_id", *cat_cols).agg(
+        F.count(F.lit(1)).alias("_units"),
+        F.sum("price").alias("_gmv"),
+        F.sum("freight_value").alias("_freight"),
+    )
+    sales = per_order.groupBy(*cat_cols).agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.sum("_units").alias("units_sold"),
+        F.sum("_gmv").cast(MONEY).alias("merchandise_gmv_brl"),
+        F.try_divide(F.sum("_gmv").cast("double"), F.sum("_units").cast("double")).alias("average_item_price_brl"),
+        F.sum("_freight").cast(MONEY).alias("freight_value_brl"),
     )
-    pairs = it.select("order_id", "category_id").distinct()
+    pairs = per_order.select("order_id", "category_id")
     rv = (
         pairs.join(reviews.select("order_id", "review_score"), "order_id", "inner")
         .groupBy("category_id")
