@@ -72,7 +72,6 @@ def land_marketplace_sources(
     batch_id = batch_id or build_id
     loaded_at = loaded_at or _now()
     landed = {n: lineage.add_lineage(df, n, batch_id, loaded_at) for n, df in s.items()}
-    audit = publish.load_audit(s, landed, {"mkt_orders": "order_purchase_timestamp"})
     meta = publish.upsert_metadata(
         None, {"data_mode": DATA_MODE, "currency": CURRENCY, "status": "loaded", "batch_id": batch_id, "loaded_at": loaded_at.isoformat()}
     )
@@ -86,8 +85,12 @@ def land_marketplace_sources(
         if bad:
             raise RuntimeError("landed counts differ: " + ", ".join(r["table_name"] for r in bad))
 
-    tables = {**landed, "_audit": audit, "_manifest": manifest, publish.METADATA_TABLE: meta}
-    written = publish.publish_layer(spark, tables, check, out, LANDING, build_id)
+    def audit(written: dict[str, DataFrame]) -> dict[str, DataFrame]:
+        landed_back = {n: written[n] for n in MARKETPLACE_SOURCES}
+        return {"_audit": publish.load_audit(s, landed_back, {"mkt_orders": "order_purchase_timestamp"})}
+
+    tables = {**landed, "_manifest": manifest, publish.METADATA_TABLE: meta}
+    written = publish.publish_layer(spark, tables, check, out, LANDING, build_id, derived=audit)
     return written["_audit"]
 
 
