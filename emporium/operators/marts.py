@@ -77,26 +77,37 @@ def _sales_aggs(delivered: str, canceled: str) -> list:
 
 
 def business_overview(rollup: DataFrame, delivered: str = DELIVERED, canceled: str = CANCELED) -> DataFrame:
-    """The one-row headline overview of the marketplace."""
-    totals = rollup.agg(
+    """The one-row headline overview of the marketplace.
+
+    One pass: orders are summed per person first (a map-side combined aggregate, so a
+    person with very many orders costs one partial row per task), and the overview is
+    the sum over persons; orders without a known person form one group of their own
+    that counts in the order totals but not as a buyer.
+    """
+    d = F.col("order_status") == delivered
+    per_person = rollup.groupBy("customer_unique_id").agg(
         *_sales_aggs(delivered, canceled),
-        F.max(F.when(F.col("order_status") == delivered, F.to_date("order_purchase_timestamp"))).alias("_last"),
+        F.max(F.when(d, F.to_date("order_purchase_timestamp"))).alias("_last"),
     )
-    # Persons first (combined map side), then two counts over them.
-    people = (
-        rollup.where((F.col("order_status") == delivered) & F.col("customer_unique_id").isNotNull())
-        .groupBy("customer_unique_id")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .agg(
-            F.count(F.lit(1)).alias("purchasing_customers"),
-            F.count(F.when(F.col("n") >= 2, 1)).alias("repeat_customers"),
-        )
+    buyer = F.col("customer_unique_id").isNotNull() & (F.col("orders") >= 1)
+    t = per_person.agg(
+        F.sum("total_placed_orders").alias("total_placed_orders"),
+        F.sum("orders").alias("orders"),
+        F.count(F.when(buyer, 1)).alias("purchasing_customers"),
+        F.count(F.when(buyer & (F.col("orders") >= 2), 1)).alias("repeat_customers"),
+        money_sum0("merchandise_gmv_brl").alias("merchandise_gmv_brl"),
+        money_sum0("paid_value_brl").alias("paid_value_brl"),
+        F.coalesce(F.sum("units_sold"), F.lit(0)).cast("bigint").alias("units_sold"),
+        money_sum0("freight_value_brl").alias("freight_value_brl"),
+        F.sum("_rsum").alias("_rsum"),
+        F.sum("_rcnt").alias("_rcnt"),
+        F.sum("canceled_orders").alias("canceled_orders"),
+        F.max("_last").alias("_last"),
     )
-    t = totals.crossJoin(people)
     return t.select(
         F.date_add("_last", 1).alias("as_of_date"),
-        F.col("total_placed_orders").cast("bigint"),
-        F.col("orders").cast("bigint"),
+        F.coalesce(F.col("total_placed_orders"), F.lit(0)).cast("bigint").alias("total_placed_orders"),
+        F.coalesce(F.col("orders"), F.lit(0)).cast("bigint").alias("orders"),
         F.col("purchasing_customers").cast("bigint"),
         F.col("repeat_customers").cast("bigint"),
         ratio("repeat_customers", "purchasing_customers").alias("repeat_purchase_rate"),
@@ -106,17 +117,32 @@ def business_overview(rollup: DataFrame, delivered: str = DELIVERED, canceled: s
         "freight_value_brl",
         ratio("merchandise_gmv_brl", "orders").alias("aov_brl"),
         ratio("_rsum", "_rcnt").alias("average_review_score"),
-        F.col("canceled_orders").cast("bigint"),
+        F.coalesce(F.col("canceled_orders"), F.lit(0)).cast("bigint").alias("canceled_orders"),
         ratio("canceled_orders", "total_placed_orders").alias("cancel_rate"),
     )
 
 
 def monthly_performance(rollup: DataFrame, delivered: str = DELIVERED, canceled: str = CANCELED) -> DataFrame:
-    """The overview per purchase month; a month without deliveries keeps AOV 0."""
-    d = F.col("order_status") == delivered
-    m = rollup.groupBy(month_key("order_purchase_timestamp").alias("month_key")).agg(
-        *_sales_aggs(delivered, canceled),
-        F.count_distinct(F.when(d, F.col("customer_unique_id"))).alias("purchasing_customers"),
+    """The overview per purchase month; a month without deliveries keeps AOV 0.
+
+    Orders are summed per (month, person) first, so distinct buyers per month are a
+    plain count of groups rather than a distinct aggregate over all orders.
+    """
+    per = rollup.groupBy(month_key("order_purchase_timestamp").alias("month_key"), "customer_unique_id").agg(
+        *_sales_aggs(delivered, canceled)
+    )
+    buyer = F.col("customer_unique_id").isNotNull() & (F.col("orders") >= 1)
+    m = per.groupBy("month_key").agg(
+        F.sum("total_placed_orders").alias("total_placed_orders"),
+        F.sum("orders").alias("orders"),
+        F.count(F.when(buyer, 1)).alias("purchasing_customers"),
+        money_sum0("merchandise_gmv_brl").alias("merchandise_gmv_brl"),
+        money_sum0("paid_value_brl").alias("paid_value_brl"),
+        F.coalesce(F.sum("units_sold"), F.lit(0)).cast("bigint").alias("units_sold"),
+        money_sum0("freight_value_brl").alias("freight_value_brl"),
+        F.sum("_rsum").alias("_rsum"),
+        F.sum("_rcnt").alias("_rcnt"),
+        F.sum("canceled_orders").alias("canceled_orders"),
     )
     return monthly_columns(m)
 

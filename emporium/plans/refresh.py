@@ -216,37 +216,47 @@ def refresh(spark: SparkSession, root: str, out: str) -> DataFrame:
     return publish.read_published(spark, out, MARTS, "overview").drop("build_id", "build_time")
 
 
-def _output(spark: SparkSession, out: str | None, tag: str) -> str:
-    from emporium.plans.profiles import default_output
+def _output(spark: SparkSession, out: str | None, root: str) -> str:
+    """The given output folder, else one per input folder under ``spark.checkpoint.dir``.
 
-    return out or default_output(spark, tag)
+    Keying the default on the input folder makes repeated calls over the same inputs
+    resume from what an earlier call published instead of rebuilding every stage.
+    """
+    if out:
+        return out
+    import hashlib
+
+    base = spark.sparkContext.getCheckpointDir()
+    if not base:
+        raise ValueError("pass an output folder or set spark.checkpoint.dir to a shared folder")
+    return f"{base.rstrip('/')}/refresh-{hashlib.sha256(root.encode('utf-8')).hexdigest()[:16]}"
 
 
 def land_marketplace_sources_query(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    return land_marketplace_sources(spark, root, _output(spark, out, "refresh"))
+    return land_marketplace_sources(spark, root, _output(spark, out, root))
 
 
 def build_marketplace_warehouse_query(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    out = _output(spark, out, "refresh")
+    out = _output(spark, out, root)
     land_marketplace_sources(spark, root, out)
     return build_marketplace_warehouse(spark, out)
 
 
 def build_marketplace_marts_query(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    out = _output(spark, out, "refresh")
+    out = _output(spark, out, root)
     land_marketplace_sources(spark, root, out)
     build_marketplace_warehouse(spark, out)
     return build_marketplace_marts(spark, out)
 
 
 def refresh_marketplace(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    return refresh(spark, root, _output(spark, out, "refresh"))
+    return refresh(spark, root, _output(spark, out, root))
 
 
 
 def upsert_run_metadata(spark: SparkSession, root: str, out: str | None = None, updates: dict | None = None) -> DataFrame:
     """Land the sources, then merge new settings into the landing's run metadata."""
-    out = _output(spark, out, "refresh")
+    out = _output(spark, out, root)
     land_marketplace_sources(spark, root, out)
     current = publish.read_metadata(spark, out, LANDING)
     updates = updates or {"status": "validated", "capability_lineage": "true", "capability_manifest": "true"}
