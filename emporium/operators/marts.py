@@ -122,17 +122,24 @@ def business_overview(rollup: DataFrame, delivered: str = DELIVERED, canceled: s
     )
 
 
-def monthly_performance(rollup: DataFrame, delivered: str = DELIVERED, canceled: str = CANCELED) -> DataFrame:
-    """The overview per purchase month; a month without deliveries keeps AOV 0.
+MONTHLY_PARTS = [
+    "total_placed_orders", "orders", "merchandise_gmv_brl", "paid_value_brl", "units_sold",
+    "freight_value_brl", "_rsum", "_rcnt", "canceled_orders",
+]
 
-    Orders are summed per (month, person) first, so distinct buyers per month are a
-    plain count of groups rather than a distinct aggregate over all orders.
-    """
-    per = rollup.groupBy(month_key("order_purchase_timestamp").alias("month_key"), "customer_unique_id").agg(
+
+def monthly_partials(rollup: DataFrame, delivered: str = DELIVERED, canceled: str = CANCELED) -> DataFrame:
+    """Additive sums per (purchase month, person); partials of several batches can be merged."""
+    return rollup.groupBy(month_key("order_purchase_timestamp").alias("month_key"), "customer_unique_id").agg(
         *_sales_aggs(delivered, canceled)
     )
+
+
+def monthly_from_partials(partials: DataFrame) -> DataFrame:
+    """The monthly mart from (month, person) partial sums, merging repeated groups first."""
+    merged = partials.groupBy("month_key", "customer_unique_id").agg(*[F.sum(c).alias(c) for c in MONTHLY_PARTS])
     buyer = F.col("customer_unique_id").isNotNull() & (F.col("orders") >= 1)
-    m = per.groupBy("month_key").agg(
+    m = merged.groupBy("month_key").agg(
         F.sum("total_placed_orders").alias("total_placed_orders"),
         F.sum("orders").alias("orders"),
         F.count(F.when(buyer, 1)).alias("purchasing_customers"),
@@ -147,6 +154,15 @@ def monthly_performance(rollup: DataFrame, delivered: str = DELIVERED, canceled:
     return monthly_columns(m)
 
 
+def monthly_performance(rollup: DataFrame, delivered: str = DELIVERED, canceled: str = CANCELED) -> DataFrame:
+    """The overview per purchase month; a month without deliveries keeps AOV 0.
+
+    Orders are summed per (month, person) first, so distinct buyers per month are a
+    plain count of groups rather than a distinct aggregate over all orders.
+    """
+    return monthly_from_partials(monthly_partials(rollup, delivered, canceled))
+
+
 def monthly_columns(m: DataFrame) -> DataFrame:
     return m.select(
         "month_key",

@@ -236,7 +236,10 @@ def overview_actions(star: RetailStar, where: dict | None = None) -> DataFrame:
     by_cat = sales_measures(star, ["category"], where).where(F.col("net_sales") > 0)
     total = sales_measures(star, [], where)
     best = by_month.agg(
-        F.min_by(F.struct("month", "net_sales"), F.struct((-F.col("net_sales")).alias("k"), F.col("month"))).alias("b")
+        F.min_by(
+            F.struct("month", "net_sales"),
+            F.struct(F.col("net_sales").isNull().alias("k0"), (-F.col("net_sales")).alias("k"), F.col("month")),
+        ).alias("b")
     )
     top = by_cat.agg(
         F.min_by("category", F.struct((-F.col("net_sales")).alias("k"), F.col("category"))).alias("top_category"),

@@ -3,11 +3,12 @@
 Orders are read with Structured Streaming as files land. The child tables (items,
 payments, reviews) and customers are reduced to one row per order or customer once and
 stored, so each micro-batch only joins its own orders against them. Every micro-batch
-writes its order rollups to its own ``batch_id=<n>`` folder, replacing that folder if
+writes its partial sums to its own ``batch_id=<n>`` folder, replacing that folder if
 the batch is replayed, so together with the query checkpoint a restart resumes exactly
 where it stopped, without losing or double-counting an order. No watermark is used:
-an order counts in its purchase month however late it arrives. The mart is an
-aggregate of all stored rollups, equal to the batch mart over the same orders.
+an order counts in its purchase month however late it arrives. Each batch stores only
+additive sums per (purchase month, person); the mart merges them, so reading it costs
+one aggregate over those partial sums, not over the orders.
 """
 
 from __future__ import annotations
@@ -82,10 +83,11 @@ def run_order_stream(
     """
     schema = spark.read.option("pathGlobFilter", file_glob).parquet(orders_dir).schema
     kids = {n: spark.read.parquet(p) for n, p in children.items()}
-    state = f"{out.rstrip('/')}/rollups"
+    state = f"{out.rstrip('/')}/partials"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        rollup_batch(batch, kids).write.mode("overwrite").parquet(f"{state}/batch_id={batch_id}")
+        partials = marts.monthly_partials(rollup_batch(batch, kids))
+        partials.write.mode("overwrite").parquet(f"{state}/batch_id={batch_id}")
 
     stream = (
         spark.readStream.schema(schema)
@@ -104,8 +106,8 @@ def run_order_stream(
 
 def current_mart(spark: SparkSession, out: str) -> DataFrame:
     """The monthly performance mart over every order rolled up so far."""
-    rollups = spark.read.parquet(f"{out.rstrip('/')}/rollups").drop("batch_id")
-    return marts.monthly_performance(rollups)
+    partials = spark.read.parquet(f"{out.rstrip('/')}/partials").drop("batch_id")
+    return marts.monthly_from_partials(partials)
 
 
 def streaming_monthly_performance(
