@@ -1,10 +1,7 @@
-import os
-
 from pyspark.sql import functions as F
 
 from emporium.operators import measures, retail, warehouse
 from emporium.plans import retail as rt
-from tests.conftest import data_root
 
 
 def _star(spark, root):

@@ -1,6 +1,5 @@
 import os
 
-import duckdb
 import pandas as pd
 import pytest
 
