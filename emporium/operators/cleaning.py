@@ -71,7 +71,9 @@ def resolve_feed_records(feed: DataFrame, aliases: dict | None = None, overrides
     field's aliases fails the job naming the field.
     """
     aliases = {**(aliases or FIELD_ALIASES), **(overrides or {})}
-    m = normalized_keys(F.col("record"))
+    # Normalise the keys once per record; every alias lookup below reads the same map.
+    feed = feed.withColumn("_norm", normalized_keys(F.col("record")))
+    m = F.col("_norm")
     cols = []
     for field, names in aliases.items():
         expr = None
