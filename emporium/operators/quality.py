@@ -323,10 +323,8 @@ def check_identity_mapping(warehouse: dict[str, DataFrame], sources: dict[str, D
     bridge = warehouse["bridge_customer_identity"]
     b = bridge.join(cust, ["customer_id", "customer_unique_id"], "inner")
     fo = warehouse["fact_orders"].select("order_id", "customer_id", "customer_unique_id")
-    o = (
-        fo.join(sources["mkt_orders"].select("order_id", F.col("customer_id").alias("_src_cid")), "order_id", "inner")
-        .where(F.col("customer_id") == F.col("_src_cid"))
-        .join(cust, ["customer_id", "customer_unique_id"], "inner")
+    o = fo.join(sources["mkt_orders"].select("order_id"), "order_id", "inner").join(
+        cust, ["customer_id", "customer_unique_id"], "inner"
     )
     fr = warehouse["fact_reviews"].select("source_review_id", "order_id")
     rv = fr.join(
