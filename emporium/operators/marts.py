@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from emporium.functions.columns import MONEY, money_sum, money_sum0, month_key, ratio, ratio_or_zero
-from emporium.operators.ranking import global_rank, percent_rank_score
+from emporium.operators.ranking import global_rank, materialize, percent_rank_score
 from emporium.operators.warehouse import DELIVERED, dim_product
 
 CANCELED = "canceled"
@@ -216,12 +216,13 @@ def customer_rfm(rollup: DataFrame, delivered: str = DELIVERED) -> DataFrame:
         money_sum("merchandise_gmv_brl").alias("monetary_value_brl"),
     )
     scope = d.agg(F.date_add(F.max(F.to_date("order_purchase_timestamp")), 1).alias("as_of_date"))
-    b = buyers.crossJoin(scope).withColumn(
-        "recency_days", F.datediff("as_of_date", "last_purchase_date").cast("int")
+    # Buyers are read by both ranks, the buyer count and the result: compute them once.
+    b = materialize(
+        buyers.crossJoin(scope).withColumn("recency_days", F.datediff("as_of_date", "last_purchase_date").cast("int"))
     )
     n = b.agg(F.count(F.lit(1)).alias("_n"))
-    b = global_rank(b, "recency_days", "customer_unique_id", descending=True, out="_r_rank")
-    b = global_rank(b, "monetary_value_brl", "customer_unique_id", descending=False, out="_m_rank")
+    b = global_rank(b, "recency_days", descending=True, out="_r_rank")
+    b = global_rank(b, "monetary_value_brl", descending=False, out="_m_rank")
     b = b.crossJoin(n)
     b = b.select(
         "*",

@@ -5,9 +5,9 @@ are instead sorted by a *total* order with ``orderBy`` (Spark samples the keys a
 range-partitions them, so partitions stay balanced even when one value is shared by a
 third of all rows, because the tiebreaker keeps keys unique). Each row's position
 inside its partition comes from ``monotonically_increasing_id``; the sizes of the
-partitions, one number per partition, give the offsets. Ranks with ties are the
-smallest row number of a tie group, found by an aggregation, which Spark combines map
-side, so a hot value costs one row per task.
+partitions, one number per partition, give the offsets. Ranks with ties sort only the
+distinct values with their row counts, which Spark counts map side, so a hot value
+costs one row per task.
 
 The sorted, tagged rows are checkpointed into the session's ``spark.checkpoint.dir``
 when one is configured, which cuts the lineage and keeps the numbering stable if an
@@ -25,7 +25,8 @@ _PART = "_rk_part"
 _MONO = "_rk_mono"
 
 
-def _materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once: checkpointed into ``spark.checkpoint.dir`` when set, else persisted."""
     spark = df.sparkSession
     if spark.sparkContext.getCheckpointDir():
         return df.checkpoint(eager=True)
@@ -36,7 +37,7 @@ def _materialize(df: DataFrame) -> DataFrame:
 
 def global_row_number(df: DataFrame, order: list[Column], out: str = "row_number") -> DataFrame:
     """1-based row number over ``order``, which must be a total order (add a unique tiebreaker)."""
-    tagged = _materialize(
+    tagged = materialize(
         df.orderBy(*order)
         .withColumn(_PART, F.spark_partition_id())
         .withColumn(_MONO, F.monotonically_increasing_id())
@@ -57,16 +58,21 @@ def global_row_number(df: DataFrame, order: list[Column], out: str = "row_number
 def global_rank(
     df: DataFrame,
     value: str,
-    tiebreak: str,
     descending: bool = False,
     out: str = "rank",
 ) -> DataFrame:
-    """SQL ``RANK()`` over one value column: 1 + the number of rows strictly before."""
-    v = F.col(value).desc_nulls_last() if descending else F.col(value).asc_nulls_first()
-    numbered = global_row_number(df, [v, F.col(tiebreak).asc()], out="_rk_rn")
-    first = numbered.groupBy(F.col(value).alias("_rk_v")).agg(F.min("_rk_rn").alias(out))
-    joined = numbered.join(first, numbered[value].eqNullSafe(first["_rk_v"]), "inner")
-    return joined.drop("_rk_rn", "_rk_v")
+    """SQL ``RANK()`` over one value column: 1 + the number of rows strictly before.
+
+    Rows are first counted per distinct value (combined map side, so a value shared by
+    a third of all rows is one partial count per task); only the distinct values are
+    sorted, and each value's rank is the running count before it plus one.
+    """
+    v = F.col("_rk_v").desc_nulls_last() if descending else F.col("_rk_v").asc_nulls_first()
+    counts = df.groupBy(F.col(value).alias("_rk_v")).agg(F.count(F.lit(1)).alias("_rk_n"))
+    ranked = running_sum(counts, [], [v], F.col("_rk_n"), out="_rk_cum")
+    ranked = ranked.select("_rk_v", (F.col("_rk_cum") - F.col("_rk_n") + 1).alias(out))
+    joined = df.join(ranked, df[value].eqNullSafe(ranked["_rk_v"]), "inner")
+    return joined.drop("_rk_v")
 
 
 def _idiv(a: Column, b: Column) -> Column:
@@ -123,7 +129,7 @@ def running_sum(
     """
     from pyspark.sql import Window
 
-    tagged = _materialize(
+    tagged = materialize(
         df.withColumn("_rs_w", weight)
         .orderBy(*[F.col(p) for p in partition], *order)
         .withColumn(_PART, F.spark_partition_id())

@@ -14,6 +14,7 @@ from emporium.functions.columns import MONEY, minmax, money_sum, month_key, pric
 from emporium.operators.ranking import (
     dense_rank_within,
     global_row_number,
+    materialize,
     ntile,
     quantile_bucket,
     running_sum,
@@ -379,6 +380,7 @@ def rfm_base(orders: DataFrame, as_of: str = RFM_AS_OF) -> DataFrame:
 
 def _numbered(b: DataFrame) -> DataFrame:
     """Exact row numbers of every buyer by recency, frequency and monetary value (ties by user)."""
+    b = materialize(b)
     n = b.agg(F.count(F.lit(1)).alias("_n"))
     for c in ("recency", "frequency", "monetary"):
         b = global_row_number(b, [F.col(c).asc(), F.col("user_id").asc()], out=f"_rn_{c}")

@@ -28,7 +28,7 @@ def test_row_number_matches_native(spark, tied):
 
 @pytest.mark.parametrize("desc", [False, True])
 def test_rank_matches_native(spark, tied, desc):
-    mine = ranking.global_rank(tied, "v", "id", descending=desc, out="r")
+    mine = ranking.global_rank(tied, "v", descending=desc, out="r")
     order = F.col("v").desc() if desc else F.col("v").asc()
     native = tied.withColumn("r2", F.rank().over(Window.orderBy(order)))
     j = mine.join(native.select("id", "r2"), "id")
