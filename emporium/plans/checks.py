@@ -35,10 +35,9 @@ def materialize(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
     Tables are checkpointed into ``spark.checkpoint.dir`` when one is set (lineage cut,
     safe against lost executors), else cached.
     """
-    out = {}
-    for n, df in tables.items():
-        out[n] = df.checkpoint(eager=True) if df.sparkSession.sparkContext.getCheckpointDir() else df.cache()
-    return out
+    from emporium.operators.ranking import materialize as once
+
+    return {n: once(df) for n, df in tables.items()}
 
 
 def build_warehouse(s: dict[str, DataFrame]) -> dict[str, DataFrame]:

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emporium.operators import quality
+from emporium.operators.ranking import materialize
 from emporium.plans import checks
 from emporium.sources import files, lineage, publish
 from emporium.sources.sinks import export_csv
@@ -59,8 +60,10 @@ def land_marketplace_sources(
     if not paths:
         raise FileNotFoundError(f"no marketplace source under {root}")
     manifest = files.hash_files(files.list_files(spark, paths))
-    manifest = manifest.checkpoint(eager=True) if spark.sparkContext.getCheckpointDir() else manifest.cache()
-    digest = "|".join(f"{r['table_name']}:{r['file_name']}:{r['sha256']}" for r in manifest.orderBy("table_name", "file_name").collect())
+    manifest = materialize(manifest)
+    # The build id digests every file's hash; the digest is aggregated by Spark into one row.
+    entry = F.concat_ws(":", "table_name", "file_name", F.coalesce("sha256", F.lit("missing")))
+    digest = manifest.agg(F.sha2(F.concat_ws("|", F.array_sort(F.collect_list(entry))), 256)).first()[0]
     build_id = publish.derive_build_id(LANDING, digest)
     if publish.is_committed(spark, out, LANDING, build_id):
         return publish.read_published(spark, out, LANDING, "_audit", build_id)
