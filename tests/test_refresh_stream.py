@@ -70,3 +70,10 @@ def test_category_leaders_and_mart_measures(spark):
     assert rows[("monthly", "monthly_gmv")] == pytest.approx(rows[("overview", "gmv")])
     assert rows[("category", "category_gmv")] == pytest.approx(rows[("overview", "gmv")])
     assert rows[("rfm", "rfm_customers")] == rows[("overview", "purchasing_customers")]
+
+
+def test_category_leaders_with_a_reachable_order_floor(spark):
+    root = os.path.join(data_root(), "sf0.01")
+    df = mk.category_leaders(spark, root, min_orders=20)
+    assert {r.leader for r in df.collect()} == {"top_gmv", "worst_low_rating"}
+    assert_same(df, duck(root), mk.CATEGORY_LEADERS_SQL.replace("orders >= 1000", "orders >= 20"))
