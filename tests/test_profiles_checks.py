@@ -74,3 +74,44 @@ def test_foreign_key_check_reports_orphans(spark, sf001):
     rep = {r.relation: r for r in quality.check_foreign_keys(t).collect()}
     bad = rep["order_items.seller_id->sellers.seller_id"]
     assert bad.status == "failed" and bad.sample_orphans == ["zz-missing"]
+
+
+def test_catalog_rules_each_catch_their_fault(spark):
+    from emporium.operators import quality
+
+    # Made-up catalogue rows, each breaking one rule.
+    rows = [
+        ("P1", "ok", "Skincare", 10.0, 4.0, 1, 1),
+        (" ", "blank id", "Skincare", 10.0, 4.0, 1, 1),
+        ("P2", "", "Skincare", 10.0, 4.0, 1, 1),
+        ("P3", "no category", "\t", 10.0, 4.0, 1, 1),
+        ("P1", "duplicate id", "Skincare", 10.0, 4.0, 1, 1),
+        ("P4", "free", "Skincare", 0.0, 4.0, 1, 1),
+        ("P5", "bad rating", "Skincare", 10.0, 5.5, 1, 1),
+        ("P6", "negative reviews", "Skincare", 10.0, 4.0, -1, 1),
+        ("P7", "no sales count", "Skincare", 10.0, 4.0, 1, None),
+    ]
+    df = spark.createDataFrame(rows, "product_id string, product_name string, category string, price double, rating double, review_count int, sold_count int")
+    got = {r.rule: r.violations for r in quality.validate_catalog(df).collect()}
+    assert got == {
+        "blank_product_id": 1, "blank_product_name": 1, "blank_category": 1, "duplicate_product_id": 2,
+        "price_not_positive": 1, "rating_out_of_range": 1, "review_count_invalid": 1, "sold_count_invalid": 1,
+        "empty_catalog": 0,
+    }
+    empty = {r.rule: (r.violations, r.passed_all) for r in quality.validate_catalog(df.limit(0)).collect()}
+    assert empty["empty_catalog"] == (1, False)
+
+
+def test_retail_row_rules_catch_broken_accounting(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from emporium.operators import quality
+    from emporium.sources.tables import read_table
+
+    orders = read_table(spark, sf001, "retail_orders")
+    broken = orders.withColumn(
+        "refund_amount", F.when(F.col("status") == "completed", F.lit(1).cast("decimal(18,2)")).otherwise(F.col("refund_amount"))
+    )
+    rep = {r.rule: r for r in quality.check_retail_row_rules(broken, read_table(spark, sf001, "retail_products"), read_table(spark, sf001, "retail_users")).collect()}
+    assert rep["completed_accounting"].status == "failed"
+    assert rep["refunded_accounting"].status == "passed"
