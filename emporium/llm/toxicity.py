@@ -1,7 +1,7 @@
 """Toxicity of whole documents by a recurrent network that reads every window of their words.
 
-A word enters the network as three numbers: how much more often than expected toxic documents hold
-this word, words with its first characters, and words with its last characters. The network reads
+A word enters the network as three numbers: how much likelier a document is toxic if it holds this
+word, any word with its first four bytes, or any word with its first six. The network reads
 windows of words in both directions and pools them by attention; windows overlap by half, and a
 document is as toxic as its worst window. Windows without any telling word all look the same to the
 network and share one score.
@@ -17,30 +17,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emporium.llm.recurrent import AttentiveRecurrent
-from emporium.llm.text import ALPHANUMERIC, Words, add_columns, column, map_runs, mix, words
+from emporium.llm.text import ALPHANUMERIC, Words, add_columns, column, hash_spans, map_runs, words
+from emporium.operators.ranking import materialize
 from emporium.sources.tables import read_table
 
 #: Most labelled documents that the network learns from; those with the smallest hashes are taken.
 TRAINING_DOCUMENTS = 20_000
 TELLING = 3_000
-LEAST_EVIDENCE = 2.5
+#: Keys must be so much clearer than chance that few of all keys look it by accident (a power of their number).
+CLEARER = 0.7
+HEADS = (4, 6)
 WINDOW = 32
 EPOCHS = 30
 
 
 def _keys(w: Words) -> list[np.ndarray]:
-    """Hashes of each word, of its first four bytes and of its last four bytes."""
-    padded = np.concatenate([w.data, np.zeros(8, np.uint8)])
-    four = np.ndarray(len(w.data) + 5, "<u4", padded, strides=(1,))
-    size = np.minimum(w.end - w.start, 4)
-    keep = np.array([(1 << 8 * n) - 1 for n in range(5)], np.uint64)[size]
-    edges = (four[w.start].astype(np.uint64) & keep, four[w.end - size].astype(np.uint64) & keep)
-    return [w.hash, *(mix(e + np.uint64(k << 40)) for k, e in enumerate(edges, 1))]
+    """Hashes of each word and of its first bytes."""
+    return [w.hash] + [hash_spans(w.data, w.start, np.minimum(w.start + n, w.end)) + np.uint64(n) for n in HEADS]
 
 
 @dataclass
 class Evidence:
-    """Keys that toxic documents hold more or less often than expected, with both counts."""
+    """Keys that toxic documents hold more often than expected, with the numbers of clean and toxic ones."""
 
     key: np.ndarray
     clean: np.ndarray
@@ -58,14 +56,13 @@ class Evidence:
             at, row = (x[self.key[row] == key[at]] for x in (at, row))
             own = np.zeros(len(at)) if label is None else label[at]
             others = self.clean[row] - (0 if label is None else 1 - own), self.toxic[row] - own
-            out[at, i] = evidence(*others, self.share) / 5
+            out[at, i] = evidence(*others, self.share)
         return out
 
 
 def evidence(clean: np.ndarray, toxic: np.ndarray, share: float) -> np.ndarray:
-    """By how many deviations the toxic documents with a key differ from the expected number."""
-    expected = (clean + toxic) * share
-    return np.clip((toxic - expected) / np.sqrt(expected + 1), -20, 20)
+    """How far a key raises the log-odds of toxicity above those of any document."""
+    return np.maximum(np.log((toxic + 0.5) / (clean + 0.5)) - np.log(share / (1 - share)), 0) / 3
 
 
 def _windows(w: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -99,9 +96,14 @@ def learn(labelled: DataFrame) -> tuple[Evidence, AttentiveRecurrent | None]:
     if not toxic or toxic == n:
         return nothing, None
     share = toxic / n
-    counts = map_runs(labelled, count, "key long, clean long, toxic long").groupBy("key").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
-    strength = F.abs(F.col("toxic") - (F.col("clean") + F.col("toxic")) * share) / F.sqrt((F.col("clean") + F.col("toxic")) * share + 1)
-    top = counts.where(strength >= LEAST_EVIDENCE).orderBy(F.desc(strength), "key").limit(TELLING).collect()
+    counts = map_runs(labelled, count, "key long, clean long, toxic long").groupBy("key")
+    counts = materialize(counts.agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")))
+    seen = F.col("clean") + F.col("toxic")
+    # Log-likelihood ratio of the key's own share of toxic documents against the general one.
+    clearer = F.col("toxic") * F.log(F.col("toxic") / (seen * share)) + F.when(F.col("clean") > 0, F.col("clean") * F.log(F.col("clean") / (seen * (1 - share)))).otherwise(0.0)
+    telling = counts.where(F.col("toxic") > seen * share).withColumn("clearer", clearer)
+    telling = telling.where(F.col("clearer") > CLEARER * float(np.log(max(counts.count(), 2))))
+    top = telling.orderBy(F.desc("clearer"), "key").limit(TELLING).select("key", "clean", "toxic").collect()
     table = np.array([tuple(r) for r in top], np.int64).reshape(-1, 3)
     key = table[:, 0].view(np.uint64) if len(table) else nothing.key
     by = np.argsort(key)
