@@ -102,9 +102,10 @@ def column(batch: pa.RecordBatch, name: str) -> pa.Array:
     return batch.column(batch.schema.get_field_index(name))
 
 
-def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def utf8(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """All bytes of the texts, one after the other, and the offsets of each text; null is empty."""
-    texts = pa.concat_arrays([pc.fill_null(texts.cast(pa.large_string()), "")])
+    texts = pc.fill_null(texts.cast(pa.large_string()), "")
+    texts = pa.concat_arrays(texts.chunks if isinstance(texts, pa.ChunkedArray) else [texts])
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
     if texts.buffers()[2] is None or not len(offsets):
         return np.zeros(0, np.uint8), np.zeros(len(texts) + 1, np.int64)
