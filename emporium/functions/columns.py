@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 MONEY = "decimal(18,2)"
 
 # Unicode-aware edge whitespace: spaces, tabs, line breaks and the other separators.
-_EDGE_SPACE = r"^[\s\p{Z}]+|[\s\p{Z}]+$"
+_EDGE_SPACE = r"^[\s\x1C-\x1F\x{85}\p{Z}]+|[\s\x1C-\x1F\x{85}\p{Z}]+\z"
 
 
 def col_of(c: str | Column) -> Column:

@@ -9,7 +9,6 @@ rows still spreads over every task.
 
 from __future__ import annotations
 
-import re
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,9 +27,9 @@ FIELD_ALIASES = {
 }
 
 
-def normalize_header(name: str) -> str:
-    """Lower case, every run of other characters to ``_``, edges stripped."""
-    return re.sub(r"[^0-9a-z]+", "_", name.strip().lower()).strip("_")
+def header_key(name: Column) -> Column:
+    """How a header is compared: its runs of small ASCII letters and digits, joined by ``_``."""
+    return F.array_join(F.regexp_extract_all(F.lower(name), F.lit("([a-z0-9]+)")), "_")
 
 
 def resolve_columns(df: DataFrame, aliases: dict | None = None, overrides: dict | None = None) -> DataFrame:
@@ -40,12 +39,14 @@ def resolve_columns(df: DataFrame, aliases: dict | None = None, overrides: dict
     without any matching header is an error naming it.
     """
     aliases = {**(aliases or FIELD_ALIASES), **(overrides or {})}
+    headers = sorted({*df.columns, *(n for names in aliases.values() for n in names)})
+    keys = dict(zip(headers, df.sparkSession.range(1).select(F.array(*[header_key(F.lit(h)) for h in headers])).first()[0]))
     by_norm = {}
     for c in df.columns:
-        by_norm.setdefault(normalize_header(c), c)
+        by_norm.setdefault(keys[c], c)
     chosen, missing = {}, []
     for field, names in aliases.items():
-        hit = next((by_norm[normalize_header(n)] for n in names if normalize_header(n) in by_norm), None)
+        hit = next((by_norm[keys[n]] for n in names if keys[n] in by_norm), None)
         if hit is None:
             missing.append(field)
         else:
@@ -56,11 +57,8 @@ def resolve_columns(df: DataFrame, aliases: dict | None = None, overrides: dict
 
 
 def normalized_keys(record: Column) -> Column:
-    """The same map with every key normalised like ``normalize_header``."""
-    return F.transform_keys(
-        record,
-        lambda k, v: F.regexp_replace(F.regexp_replace(F.lower(F.trim(k)), "[^0-9a-z]+", "_"), "^_+|_+$", ""),
-    )
+    """The same map with every key replaced by its ``header_key``."""
+    return F.transform_keys(record, lambda k, v: header_key(k))
 
 
 def resolve_feed_records(feed: DataFrame, aliases: dict | None = None, overrides: dict | None = None) -> DataFrame:
@@ -78,9 +76,9 @@ def resolve_feed_records(feed: DataFrame, aliases: dict | None = None, overrides
     for field, names in aliases.items():
         expr = None
         for n in names:
-            k = normalize_header(n)
-            cond = F.map_contains_key(m, F.lit(k))
-            expr = F.when(cond, F.element_at(m, F.lit(k))) if expr is None else expr.when(cond, F.element_at(m, F.lit(k)))
+            k = header_key(F.lit(n))
+            cond = F.map_contains_key(m, k)
+            expr = F.when(cond, F.element_at(m, k)) if expr is None else expr.when(cond, F.element_at(m, k))
         fail = F.raise_error(F.concat(F.lit(f"unmapped feed field {field} in "), F.col("file")))
         cols.append(expr.otherwise(fail.cast("string")).alias(field))
     return feed.select("file", "row_number", *cols)
@@ -209,14 +207,14 @@ def overlay_catalog(base: DataFrame, feed: DataFrame, base_order: list[Column],
     """Replace the first ``min(n_feed, n_base)`` base rows, by position, with feed rows.
 
     Both sides are numbered by an exact distributed row number and joined on it; a
-    matched base row takes the feed's id, name (255 characters), category, price, rating
+    matched base row takes the feed's id, whole name, category, price, rating
     and review count, keeps its own sold count and is tagged with ``source_tag``.
     """
     b = global_row_number(base, base_order, out="_pos")
     f = global_row_number(
         feed.select(
             F.col("product_id").alias("_f_id"),
-            F.substring("product_name", 1, 255).alias("_f_name"),
+            F.col("product_name").alias("_f_name"),
             F.col("category").alias("_f_cat"),
             F.col("price").cast(MONEY).alias("_f_price"),
             F.col("rating").cast("double").alias("_f_rating"),

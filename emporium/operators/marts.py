@@ -215,7 +215,7 @@ def customer_rfm(rollup: DataFrame, delivered: str = DELIVERED) -> DataFrame:
         F.count(F.lit(1)).alias("frequency"),
         money_sum("merchandise_gmv_brl").alias("monetary_value_brl"),
     )
-    scope = d.agg(F.date_add(F.max(F.to_date("order_purchase_timestamp")), 1).alias("as_of_date"))
+    scope = rollup.where(F.col("order_status") == delivered).agg(F.date_add(F.max(F.to_date("order_purchase_timestamp")), 1).alias("as_of_date"))
     # Buyers are read by both ranks, the buyer count and the result: compute them once.
     b = materialize(
         buyers.crossJoin(scope).withColumn("recency_days", F.datediff("as_of_date", "last_purchase_date").cast("int"))
@@ -293,7 +293,7 @@ def category_performance(
     it = (
         items.select("order_id", "product_id", "price", "freight_value")
         .join(deliv, "order_id", "left_semi")
-        .join(dp, "product_id", "left")
+        .join(dp, "product_id")
         .withColumn("category_id", F.coalesce(F.col("category_pt"), F.lit(MISSING_CATEGORY)))
     )
     # One row per (order, category): the distinct pairs that weight reviews, and partial

@@ -65,12 +65,12 @@ def land_marketplace_sources(
     entry = F.concat_ws(":", "table_name", "file_name", F.coalesce("sha256", F.lit("missing")))
     digest = manifest.agg(F.sha2(F.concat_ws("|", F.array_sort(F.collect_list(entry))), 256)).first()[0]
     build_id = publish.derive_build_id(LANDING, digest)
-    if publish.is_committed(spark, out, LANDING, build_id):
+    if publish.make_current(spark, out, LANDING, build_id):
         return publish.read_published(spark, out, LANDING, "_audit", build_id)
     try:
         _source_gate(spark, s)
     except Exception as e:
-        publish.record_failure(spark, out, LANDING, build_id, str(e)[:2000])
+        publish.record_failure(spark, out, LANDING, build_id, str(e))
         raise
     batch_id = batch_id or build_id
     loaded_at = loaded_at or _now()
@@ -107,7 +107,7 @@ def build_marketplace_warehouse(spark: SparkSession, out: str) -> DataFrame:
     if landing_id is None:
         raise FileNotFoundError("no published landing to build the warehouse from")
     build_id = publish.derive_build_id(WAREHOUSE, landing_id)
-    if publish.is_committed(spark, out, WAREHOUSE, build_id):
+    if publish.make_current(spark, out, WAREHOUSE, build_id):
         return publish.read_published(spark, out, WAREHOUSE, "_tables", build_id)
     s = _landed(spark, out, landing_id)
     built_at = _now()
@@ -178,7 +178,7 @@ def build_marketplace_marts(spark: SparkSession, out: str) -> DataFrame:
     if publish.metadata_value(meta, "data_mode") != DATA_MODE or publish.metadata_value(meta, "currency") != CURRENCY:
         raise RuntimeError("the published warehouse is not a marketplace build in BRL")
     build_id = publish.derive_build_id(MARTS, wh_id)
-    if not publish.is_committed(spark, out, MARTS, build_id):
+    if not publish.make_current(spark, out, MARTS, build_id):
         w = {n: publish.read_published(spark, out, WAREHOUSE, n, wh_id) for n in checks.WAREHOUSE_TABLES}
         s = sources_from_warehouse(w)
         built = checks.build_marts(spark, w, s)
@@ -197,20 +197,20 @@ def build_marketplace_marts(spark: SparkSession, out: str) -> DataFrame:
 
         publish.publish_layer(spark, tables, check, out, MARTS, build_id, derived=counts)
     export_root = f"{out.rstrip('/')}/exports/{build_id}"
-    from pyspark.errors import AnalysisException
-
     for n, key in MART_EXPORT_KEYS.items():
-        path = f"{export_root}/{n}"
-        try:
-            spark.read.option("header", True).csv(path).limit(1).collect()
-            continue
-        except AnalysisException:
-            pass
-        df = publish.read_published(spark, out, MARTS, n, build_id).drop("build_id", "build_time")
-        export_csv(df.coalesce(1), key, path)
+        path, attempt = f"{export_root}/{n}", 1
+        while _exists(spark, path) and not _exists(spark, f"{path}/_SUCCESS"):  # left by a run that was stopped
+            path, attempt = f"{export_root}/{n}-{attempt}", attempt + 1
+        if not _exists(spark, path):
+            export_csv(publish.read_published(spark, out, MARTS, n, build_id).drop("build_id", "build_time"), key, path)
     return publish.read_published(spark, out, MARTS, "_tables", build_id)
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(found)
+
+
 def refresh(spark: SparkSession, root: str, out: str) -> DataFrame:
     """Land, model and aggregate in order; returns the published overview row."""
     land_marketplace_sources(spark, root, out)
@@ -232,7 +232,7 @@ def _output(spark: SparkSession, out: str | None, root: str) -> str:
     base = spark.sparkContext.getCheckpointDir()
     if not base:
         raise ValueError("pass an output folder or set spark.checkpoint.dir to a shared folder")
-    return f"{base.rstrip('/')}/refresh-{hashlib.sha256(root.encode('utf-8')).hexdigest()[:16]}"
+    return f"{base.rstrip('/')}/refresh-{hashlib.sha256(root.encode('utf-8')).hexdigest()}"
 
 
 def land_marketplace_sources_query(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

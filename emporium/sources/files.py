@@ -208,7 +208,8 @@ def list_files(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
 
 def hash_files(files: DataFrame) -> DataFrame:
     """SHA-256 and size of each listed file, streamed on the executors."""
-    hashed = files.select("path").distinct().repartition("path").mapInPandas(_hash_files, HASH_SCHEMA)
+    tasks = max(files.sparkSession.sparkContext.defaultParallelism, 2)  # a number keeps the tasks apart
+    hashed = files.select("path").distinct().repartition(tasks).mapInPandas(_hash_files, HASH_SCHEMA)
     return files.join(hashed, "path", "left")
 
 

@@ -23,7 +23,7 @@ def add_lineage(df: DataFrame, source: str, batch_id: str, loaded_at: dt.datetim
     # One row per stored file: bounded by the file count, not by the rows.
     before = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_file.select("_file", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    j = tagged.join(offsets, "_file", "inner")
+    j = tagged.join(F.broadcast(offsets), "_file", "inner")
     return j.select(
         *cols,
         F.lit(source).alias("_source_file"),

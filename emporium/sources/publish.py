@@ -30,8 +30,8 @@ def build_path(root: str, layer: str, build_id: str) -> str:
 
 
 def derive_build_id(*parts: str) -> str:
-    """A short, stable id from the build's inputs (ids of upstream builds, file hashes)."""
-    return hashlib.sha256("|".join(parts).encode("utf-8")).hexdigest()[:16]
+    """A stable id from the build's inputs (ids of upstream builds, file hashes)."""
+    return hashlib.sha256("|".join(parts).encode("utf-8")).hexdigest()
 
 
 def commits(spark: SparkSession, root: str, layer: str) -> DataFrame | None:
@@ -55,6 +55,16 @@ def is_committed(spark: SparkSession, root: str, layer: str, build_id: str) -> b
     return c is not None and not c.where(F.col("build_id") == build_id).isEmpty()
 
 
+def make_current(spark: SparkSession, root: str, layer: str, build_id: str) -> bool:
+    """Whether a build is committed; if a later one has replaced it, it becomes the newest again."""
+    if not is_committed(spark, root, layer, build_id):
+        return False
+    if latest_build(spark, root, layer) != build_id:
+        tables = commits(spark, root, layer).where(F.col("build_id") == build_id).first()["tables"]
+        commit(spark, root, layer, build_id, tables)
+    return True
+
+
 def read_published(spark: SparkSession, root: str, layer: str, table: str, build_id: str | None = None) -> DataFrame:
     build_id = build_id or latest_build(spark, root, layer)
     if build_id is None:
@@ -111,7 +121,7 @@ def publish_layer(
     try:
         check(written)
     except Exception as e:
-        record_failure(spark, root, layer, build_id, str(e)[:2000])
+        record_failure(spark, root, layer, build_id, str(e))
         raise
     commit(spark, root, layer, build_id, list(tables))
     return written

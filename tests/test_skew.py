@@ -19,7 +19,7 @@ def skewed(tmp_path_factory):
     src = os.path.join(data_root(), "sf0.01")
     out = tmp_path_factory.mktemp("skewed")
     for n in MARKETPLACE_SOURCES:
-        shutil.copy(os.path.join(src, f"{n}.parquet"), out / f"{n}.parquet")
+        shutil.copyfile(os.path.join(src, f"{n}.parquet"), out / f"{n}.parquet")
     orders = pq.read_table(out / "mkt_orders.parquet")
     hot_customer = orders.column("customer_id")[0].as_py()
     idx = pa.array(range(orders.num_rows))
