@@ -29,7 +29,7 @@ def equal_strings(text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray
     rank = np.ndarray(n, ">u8", padded, strides=(1,)).astype(np.uint64)
     span = 8
     while True:
-        order = np.argsort(rank, kind="stable")
+        order = np.argsort(rank)
         ranked = rank[order]
         rank = np.empty(n, np.uint64)
         rank[order] = np.cumsum(np.concatenate([[True], ranked[1:] != ranked[:-1]]))
@@ -38,17 +38,16 @@ def equal_strings(text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray
         later = np.zeros(n, np.uint64)
         later[: max(0, n - span)] = rank[span:]
         rank, span = (rank << np.uint64(32)) | later, span * 2
-    place = np.empty(n, np.int64)
-    place[order] = np.arange(n)
-    front = place[order - 1]  # where the suffix with one more byte in front stands
+    place = np.empty(n, np.int32)
+    place[order] = np.arange(n, dtype=np.int32)
+    back = place[(order + 1) % n]  # where the suffix without the byte in front stands
     head = text[order]
     turn = np.concatenate([[True], head[1:] != head[:-1]])
-    interval, grown = np.zeros(n, np.int32), np.empty(n, np.int32)
+    interval, new = np.zeros(n, np.int32), np.zeros(n, bool)
     for _ in range(length):
-        grown[front] = interval
-        new = turn.copy()
-        new[1:] |= grown[1:] != grown[:-1]
-        interval = np.cumsum(new, dtype=np.int32)
+        grown = interval[back]
+        np.not_equal(grown[1:], grown[:-1], out=new[1:])
+        np.cumsum(new | turn, dtype=np.int32, out=interval)
     return order, interval
 
 
