@@ -107,15 +107,21 @@ def _frequent_lines(read: DataFrame, host: str, most: int) -> DataFrame:
 
 
 def _repeats(read: DataFrame) -> DataFrame:
-    """Add ``n_repeat_words``, the words inside three-word windows that a text holds more than once."""
-    window = lambda w, i: F.struct(
-        F.xxhash64(w, F.get("_words", i + 1), F.get("_words", i + 2)).alias("h"), i.alias("i")
-    )
-    windows = F.transform(F.slice("_words", F.lit(1), F.greatest(F.size("_words") - 2, F.lit(0))), window)
-    ordered = read.withColumn("_windows", F.sort_array(windows))
-    same = lambda x, i: (F.get("_windows", i + 1)["h"] == x["h"]) | (F.get("_windows", i - 1)["h"] == x["h"])
-    twice = F.filter("_windows", lambda x, i: F.coalesce(same(x, i), F.lit(False)))
-    places = F.flatten(F.transform(twice, lambda x: F.array(x["i"], x["i"] + 1, x["i"] + 2)))
+    """Add ``n_repeat_words``, the words inside three-word windows that a text holds more than once.
+
+    Neighbours are brought together by zipping shifted arrays. No lambda looks into another column, which
+    Spark would compute again for every element when it moves a filter below this step.
+    """
+    size = F.size("_words")
+    later = lambda a, n: F.slice(a, n + 1, F.greatest(F.size(a) - n, F.lit(0)))
+    two = F.zip_with("_words", later(F.col("_words"), 1), lambda a, b: F.xxhash64(a, b))
+    three = F.zip_with(two, later(F.col("_words"), 2), lambda h, c: F.xxhash64(h, c))
+    whole = F.slice(three, F.lit(1), F.greatest(size - 2, F.lit(0)))
+    windows = F.sort_array(F.transform(whole, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
+    ordered = read.withColumn("_windows", windows)
+    both = lambda x, y: F.when(x["h"] == y["h"], F.array(x["i"], y["i"])).otherwise(F.array().cast("array<int>"))
+    twice = F.array_distinct(F.flatten(F.zip_with("_windows", later(F.col("_windows"), 1), both)))
+    places = F.flatten(F.transform(twice, lambda i: F.array(i, i + 1, i + 2)))
     return ordered.withColumn("n_repeat_words", F.size(F.array_distinct(places)).cast("long")).drop("_windows")
 
 
