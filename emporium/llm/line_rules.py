@@ -60,6 +60,8 @@ def apply_line_rules(docs: DataFrame, host: str = "source", most_documents: int
     )
     lost = F.coalesce("n_removed_words", F.lit(0).cast("long"))
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    # One comparison over both sides of the join: a filter on it stays above, where the counts are known.
+    rejected = F.greatest(failed, 2 * lost > F.col("n_words"))
     left = F.filter(F.split("text", "\n"), lambda x: ~F.array_contains("_removed", _line_hash(x)))
     return counted.join(removed, "_row", "left").select(
         *old,
@@ -70,7 +72,7 @@ def apply_line_rules(docs: DataFrame, host: str = "source", most_documents: int
         "n_repeat_words",
         lost.alias("n_removed_words"),
         failed.alias("base_failed"),
-        (~failed & (2 * lost <= F.col("n_words"))).alias("kept"),
+        (~rejected).alias("kept"),
         F.when(F.col("_removed").isNull(), F.col("text")).otherwise(F.array_join(left, "\n")).alias("clean_text"),
     )
 
