@@ -14,8 +14,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from emporium.functions.columns import MONEY, money_sum, month_key, ratio
+from emporium.functions.columns import MONEY, money_sum, month_key, price_band, ratio
 from emporium.operators import retail
+from emporium.operators.ranking import materialize
 
 PRODUCT_COLUMNS = ("category", "product_name", "price", "price_band", "hot_score", "opportunity_score")
 USER_COLUMNS = ("region", "acquisition_channel", "age_group")
@@ -54,7 +55,9 @@ def filtered_orders(star: RetailStar, by=(), where: dict | None = None) -> DataF
         u = star.users.where(where["users"]).select("user_id")
         o = o.join(u, "user_id", "left_semi")
     if need_p:
-        o = o.join(_products(star).select("product_id", *need_p), "product_id", "inner")
+        scored = {"hot_score", "opportunity_score"} & set(need_p)
+        p = _products(star) if scored else star.products.withColumn("price_band", price_band("price"))
+        o = o.join(p.select("product_id", *need_p), "product_id", "inner")
     if need_u:
         o = o.join(star.users.select("user_id", *need_u), "user_id", "inner")
     return o
@@ -225,7 +228,8 @@ def top_products_by_opportunity(star: RetailStar, where: dict | None = None, n:
     g = p.groupBy("product_name").agg(
         F.avg("opportunity_score").alias("avg_opportunity_score"), F.avg("hot_score").alias("avg_hot_score")
     )
-    return _top_dense(g, "avg_opportunity_score", n, "opportunity_rank").select(
+    # Means are computed once: a second computation may add in another order and differ in the last digit.
+    return _top_dense(materialize(g), "avg_opportunity_score", n, "opportunity_rank").select(
         "product_name", "avg_opportunity_score", "avg_hot_score", "opportunity_rank"
     )
 
@@ -327,16 +331,17 @@ def budget_actions(ads: DataFrame, where: dict | None = None) -> DataFrame:
     """Increase the best channel by ROAS, watch the second dense rank and reduce the worst."""
     ch = ad_measures(ads, ["channel"], where).where(F.col("roas").isNotNull())
     # One row per advertising channel: a handful of rows.
-    ranked = ch.withColumn("_rk", F.dense_rank().over(Window.orderBy(F.col("roas").desc())))
-    worst = ch.agg(F.min("roas").alias("_worst"))
-    inc = ranked.where(F.col("_rk") == 1).select(F.lit("increase").alias("action"), "channel", "roas", "cpa")
-    watch = ranked.where(F.col("_rk") == 2).select(F.lit("watch").alias("action"), "channel", "roas", "cpa")
-    red = (
-        ch.crossJoin(worst)
-        .where(F.col("roas") == F.col("_worst"))
-        .select(F.lit("reduce").alias("action"), "channel", "roas", "cpa")
+    best = F.dense_rank().over(Window.orderBy(F.col("roas").desc()))
+    worst = F.dense_rank().over(Window.orderBy(F.col("roas").asc()))
+    ranked = ch.withColumns({"_best": best, "_worst": worst})
+    actions = F.array_compact(
+        F.array(
+            F.when(F.col("_best") == 1, F.lit("increase")),
+            F.when(F.col("_best") == 2, F.lit("watch")),
+            F.when(F.col("_worst") == 1, F.lit("reduce")),
+        )
     )
-    return inc.unionByName(watch).unionByName(red)
+    return ranked.select(F.explode(actions).alias("action"), "channel", "roas", "cpa")
 
 
 def headline_findings(

@@ -24,6 +24,21 @@ from emporium.operators.contracts import SourceContract
 NA_TOKENS = ["NA", "N/A", "NaN", "null", "NULL"]
 
 
+def _read_by_header(spark: SparkSession, path: str, schema: StructType, **options) -> DataFrame:
+    """The columns of ``schema``, found by their names in the header, whatever their order.
+
+    Further columns are left out. A missing column is an error, and so is a file whose header
+    differs from that of the first file.
+    """
+    options = {"header": True, "encoding": "UTF-8", "mode": "FAILFAST", **options}
+    found = spark.read.options(**options).csv(path).columns
+    missing = [n for n in schema.names if n not in found]
+    if missing:
+        raise ValueError(f"{path}: missing columns {', '.join(missing)}")
+    stored = StructType([schema[n] if n in schema.names else StructField(n, StringType()) for n in found])
+    return spark.read.options(**options, enforceSchema=False).schema(stored).csv(path).select(*schema.names)
+
+
 def read_source_csv(spark: SparkSession, path: str, contract: SourceContract, na_tokens=NA_TOKENS) -> DataFrame:
     """Read a headered CSV export with quoted multi-line fields into the contract's types.
 
@@ -32,16 +47,8 @@ def read_source_csv(spark: SparkSession, path: str, contract: SourceContract, na
     and a malformed value fails the load. ``multiLine`` keeps quoted line breaks inside
     their field.
     """
-    raw = (
-        spark.read.option("header", True)
-        .option("multiLine", True)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("mode", "FAILFAST")
-        .option("encoding", "UTF-8")
-        .schema(StructType([StructField(f.name, StringType(), True) for f in contract.schema().fields]))
-        .csv(path)
-    )
+    texts = StructType([StructField(f.name, StringType(), True) for f in contract.schema().fields])
+    raw = _read_by_header(spark, path, texts, multiLine=True, quote='"', escape='"')
     cols = []
     for f in contract.schema().fields:
         c = F.col(f.name)
@@ -55,13 +62,7 @@ def read_source_csv(spark: SparkSession, path: str, contract: SourceContract, na
 
 def read_typed_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read an exported table with a declared schema; a leading byte-order mark is ignored."""
-    return (
-        spark.read.option("header", True)
-        .option("encoding", "UTF-8")
-        .option("mode", "FAILFAST")
-        .schema(schema)
-        .csv(path)
-    )
+    return _read_by_header(spark, path, schema)
 
 
 FEED_SCHEMA = "file string, row_number bigint, record map<string,string>"
@@ -101,6 +102,7 @@ def _feed_rows(pdfs, member: str | None):
             for i, row in enumerate(reader, start=1):
                 if not row:
                     continue
+                row += [None] * (len(header) - len(row))  # a short row lacks values, not columns
                 out.append((path, i, dict(zip(header, row))))
         yield pd.DataFrame(out, columns=["file", "row_number", "record"])
 

@@ -3,6 +3,8 @@ import os
 import zipfile
 
 import pyarrow.parquet as pq
+import pytest
+from pyspark.sql.types import StructType
 
 from emporium.operators import cleaning
 from emporium.plans import catalog
@@ -104,3 +106,20 @@ def test_overlay_replaces_first_rows_by_position(spark):
     assert len(out) == 10
     assert [r.product_id for r in out[:3]] == ["F0", "F1", "B2"]
     assert out[0].sold_count == 5 and out[0].data_source_type == "external_feed"
+
+def test_csv_columns_are_found_by_name(spark, tmp_path):
+    p = tmp_path / "t.csv"
+    p.write_bytes("﻿extra,n,name\nx,1,a\ny,2,b\n".encode("utf-8"))
+    got = files.read_typed_csv(spark, str(p), StructType.fromDDL("name string, n int"))
+    assert [tuple(r) for r in got.orderBy("n").collect()] == [("a", 1), ("b", 2)]
+    with pytest.raises(ValueError, match="missing columns other"):
+        files.read_typed_csv(spark, str(p), StructType.fromDDL("name string, other int"))
+
+
+def test_short_feed_rows_are_rejected_one_by_one(spark, tmp_path):
+    # Made-up feed rows for the test: the second one lacks its last two fields.
+    (tmp_path / "a.csv").write_text("id,name,category,price,rating,review_count\nA,Mug,Home,5,4,2\nB,Jar,Home,5\n")
+    mapped = cleaning.resolve_feed_records(files.read_feed_files(spark, str(tmp_path)))
+    accepted, rejected = cleaning.clean_feed(mapped, "row_number")
+    assert [r.product_id for r in accepted.collect()] == ["A"]
+    assert [(r.product_id, r.reject_reason) for r in rejected.collect()] == [("B", "rating_out_of_range")]
