@@ -41,58 +41,74 @@ def _profit_aggs() -> list:
 # ---------------------------------------------------------------- catalogue scores
 
 
-def product_scores(products: DataFrame) -> DataFrame:
-    """Catalogue with price band, competitor counts, hot score and opportunity score.
-
-    One aggregate per category and price band holds the competitor counts and the bounds that
-    scale every part of the scores; its few rows then meet the catalogue once.
-    """
-    values = {
-        "sold": F.log1p(F.col("sold_count").cast("double")),
-        "rating": F.col("rating").cast("double"),
-        "reviews": F.log1p(F.col("review_count").cast("double")),
-    }
-    p = products.withColumn("price_band", price_band("price"))
-    bounds = [f(v).alias(f"{n}_{end}") for n, v in values.items() for f, end in ((F.min, "lo"), (F.max, "hi"))]
-    groups = p.groupBy("category", "price_band").agg(F.count(F.lit(1)).alias("n"), *bounds)
-    in_category = F.sum("n").over(Window.partitionBy("category"))
-    groups = groups.select(
-        "*",
-        F.when(F.col("category").isNotNull(), in_category).alias("category_count"),
-        F.when(F.col("category").isNotNull() & F.col("price_band").isNotNull(), F.col("n")).alias("band_count"),
-    )
-    limits = groups.agg(
-        *[f(f"{n}_{end}").alias(f"{n}_{end}") for n in values for f, end in ((F.min, "lo"), (F.max, "hi"))],
-        *[f(f"{n}_count").cast("double").alias(f"{n}_{end}") for n in ("category", "band") for f, end in ((F.min, "lo"), (F.max, "hi"))],
-    )
-    counts = groups.select(F.col("category").alias("_category"), F.col("price_band").alias("_band"), "category_count", "band_count")
-    same = F.col("category").eqNullSafe(F.col("_category")) & F.col("price_band").eqNullSafe(F.col("_band"))
-    values |= {n: F.col(f"{n}_count").cast("double") for n in ("category", "band")}
-    part = {n: minmax(v, F.col(f"{n}_lo"), F.col(f"{n}_hi")) for n, v in values.items()}
-    hot = 100 * (0.5 * part["sold"] + 0.2 * part["rating"] + 0.3 * part["reviews"])
-    demand = 0.65 * part["sold"] + 0.35 * part["reviews"]
-    competition = 0.55 * part["category"] + 0.45 * part["band"]
-    return p.join(counts, same, "left").crossJoin(limits).select(
-        *[c for c in products.columns if c not in SCORES],
-        "price_band",
-        "category_count",
-        "band_count",
-        F.bround(hot, 2).alias("hot_score"),
-        F.bround(100 * (0.65 * demand + 0.35 * (1 - competition)), 2).alias("opportunity_score"),
-    )
+def _bounds(df: DataFrame, cols: dict) -> DataFrame:
+    aggs = []
+    for name, c in cols.items():
+        aggs += [F.min(c).alias(f"{name}_lo"), F.max(c).alias(f"{name}_hi")]
+    return df.agg(*aggs)
 
 
-SCORES = ("price_band", "category_count", "band_count", "hot_score", "opportunity_score")
+def _scaled(df: DataFrame, cols: dict) -> DataFrame:
+    """Add ``mm_<name>`` min-max columns scaled over the whole table (0 for a constant)."""
+    with_vals = df.select("*", *[c.alias(f"_v_{n}") for n, c in cols.items()])
+    b = _bounds(with_vals, {n: F.col(f"_v_{n}") for n in cols})
+    j = with_vals.crossJoin(b)
+    out = j.select(
+        *df.columns,
+        *[minmax(F.col(f"_v_{n}"), F.col(f"{n}_lo"), F.col(f"{n}_hi")).alias(f"mm_{n}") for n in cols],
+    )
+    return out
 
 
 def hot_score(products: DataFrame) -> DataFrame:
     """0-100 demand score: 0.5 sold, 0.2 rating and 0.3 reviews, each min-max scaled."""
-    return product_scores(products).select("product_id", "hot_score")
+    s = _scaled(
+        products.select("product_id", "sold_count", "rating", "review_count"),
+        {
+            "sold": F.log1p(F.col("sold_count").cast("double")),
+            "rating": F.col("rating").cast("double"),
+            "reviews": F.log1p(F.col("review_count").cast("double")),
+        },
+    )
+    score = 100 * (0.5 * F.col("mm_sold") + 0.2 * F.col("mm_rating") + 0.3 * F.col("mm_reviews"))
+    return s.select("product_id", F.bround(score, 2).alias("hot_score"))
 
 
 def opportunity_score(products: DataFrame) -> DataFrame:
     """0-100 score of demand against competition in the product's category and price band."""
-    return product_scores(products).select("product_id", *SCORES[:3], "opportunity_score")
+    p = products.select("product_id", "category", "price", "sold_count", "review_count").withColumn(
+        "price_band", price_band("price")
+    )
+    cat = p.groupBy("category").agg(F.count(F.lit(1)).alias("category_count"))
+    band = p.groupBy("category", "price_band").agg(F.count(F.lit(1)).alias("band_count"))
+    p = p.join(cat, "category", "left").join(band, ["category", "price_band"], "left")
+    s = _scaled(
+        p,
+        {
+            "sold": F.log1p(F.col("sold_count").cast("double")),
+            "reviews": F.log1p(F.col("review_count").cast("double")),
+            "cat": F.col("category_count").cast("double"),
+            "band": F.col("band_count").cast("double"),
+        },
+    )
+    demand = 0.65 * F.col("mm_sold") + 0.35 * F.col("mm_reviews")
+    competition = 0.55 * F.col("mm_cat") + 0.45 * F.col("mm_band")
+    score = 100 * (0.65 * demand + 0.35 * (1 - competition))
+    return s.select(
+        "product_id",
+        "price_band",
+        F.col("category_count").cast("bigint"),
+        F.col("band_count").cast("bigint"),
+        F.bround(score, 2).alias("opportunity_score"),
+    )
+
+
+def product_scores(products: DataFrame) -> DataFrame:
+    """Catalogue with price band, hot score and opportunity score."""
+    return (
+        products.join(hot_score(products), "product_id", "left")
+        .join(opportunity_score(products).select("product_id", "price_band", "opportunity_score"), "product_id", "left")
+    )
 
 
 def price_bands(products: DataFrame) -> DataFrame:
