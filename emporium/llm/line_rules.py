@@ -3,8 +3,9 @@
 Menus, notices and other boilerplate recur on many pages of a host. Each normalised line is hashed,
 the distinct documents that carry it are counted for each host, and lines above the limit are
 removed; a document that loses more than half its words that way is rejected. Copies of one
-document are one document here: they are told apart by the smallest hash of the words outside the
-line, which near copies almost always share, so a page that was copied a thousand times is not taken for boilerplate.
+document are one document here: they are told apart by the smallest hash of the runs of five words
+outside the line. Near copies mostly share it and unrelated pages rarely do, however common their
+words are, so a page that was copied a thousand times is not taken for boilerplate.
 
 Everything is built-in Spark expressions. Distinct lines are counted in two steps, so neither a huge
 host nor a line that stands on a third of all pages gathers its rows in one task.
@@ -12,6 +13,8 @@ host nor a line that stands on a third of all pages gathers its rows in one task
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -86,14 +89,34 @@ def _line_words(line: Column) -> Column:
     return F.split(F.btrim(line, F.lit(SPACES)), SPACE)
 
 
+def _least_run(line: Column) -> Column:
+    """The smallest hash of five neighbouring words of a line, or of all its words if they are fewer."""
+
+    def once(value: Column, f: Callable[[Column], Column]) -> Column:
+        return F.get(F.transform(F.array(value), f), F.lit(0))
+
+    def joined(a: Column, b: Column) -> Column:
+        return F.zip_with(a, b, lambda x, y: F.xxhash64(x, y))
+
+    def least(w: Column, two: Column) -> Column:
+        five = joined(joined(two, _later(two, 2)), _later(w, 4))
+        return F.array_min(F.slice(five, F.lit(1), F.greatest(F.size(w) - 4, F.lit(1))))
+
+    return once(_line_words(F.lower(line)), lambda w: once(joined(w, _later(w, 1)), lambda two: least(w, two)))
+
+
+def _later(a: Column, n: int) -> Column:
+    """An array without its first ``n`` elements."""
+    return F.slice(a, F.lit(n + 1), F.greatest(F.size(a) - n, F.lit(0)))
+
+
 def _frequent_lines(read: DataFrame, host: str, most: int) -> DataFrame:
     """For each row with frequent lines: their hashes in ``_removed`` and how many words they take."""
     # Outer explosions drop nothing here and spare Spark a filter that would compute the arrays twice.
-    least = F.transform("_lines", lambda x: F.array_min(F.transform(_line_words(F.lower(x)), lambda w: F.xxhash64(w))))
-    known = read.select(F.col(host).alias("host"), "_lines", least.alias("least"))
+    known = read.select(F.col(host).alias("host"), "_lines", F.transform("_lines", _least_run).alias("least"))
     known = known.withColumn("low", F.slice(F.sort_array(F.array_distinct("least")), 1, 2))
     known = known.select("host", "low", F.explode_outer(F.arrays_zip("_lines", "least")).alias("l"))
-    # A document is known by the smallest word hash outside of the line in question.
+    # A document is known by the smallest hash of five words outside of the line in question.
     low, next_low = F.get("low", F.lit(0)), F.get("low", F.lit(1))
     document = F.coalesce(F.when(F.col("l.least") == low, next_low).otherwise(low), F.lit(0).cast("long"))
     known = known.where("l is not null").select("host", _line_hash(F.col("l._lines")).alias("line"), document.alias("document"))
@@ -115,14 +138,16 @@ def _repeats(read: DataFrame) -> DataFrame:
     Spark would compute again for every element when it moves a filter below this step.
     """
     size = F.size("_words")
-    later = lambda a, n: F.slice(a, n + 1, F.greatest(F.size(a) - n, F.lit(0)))
-    two = F.zip_with("_words", later(F.col("_words"), 1), lambda a, b: F.xxhash64(a, b))
-    three = F.zip_with(two, later(F.col("_words"), 2), lambda h, c: F.xxhash64(h, c))
+    two = F.zip_with("_words", _later(F.col("_words"), 1), lambda a, b: F.xxhash64(a, b))
+    three = F.zip_with(two, _later(F.col("_words"), 2), lambda h, c: F.xxhash64(h, c))
     whole = F.slice(three, F.lit(1), F.greatest(size - 2, F.lit(0)))
     windows = F.sort_array(F.transform(whole, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
     ordered = read.withColumn("_windows", windows)
-    both = lambda x, y: F.when(x["h"] == y["h"], F.array(x["i"], y["i"])).otherwise(F.array().cast("array<int>"))
-    twice = F.array_distinct(F.flatten(F.zip_with("_windows", later(F.col("_windows"), 1), both)))
+
+    def both(x: Column, y: Column) -> Column:
+        return F.when(x["h"] == y["h"], F.array(x["i"], y["i"])).otherwise(F.array().cast("array<int>"))
+
+    twice = F.array_distinct(F.flatten(F.zip_with("_windows", _later(F.col("_windows"), 1), both)))
     places = F.flatten(F.transform(twice, lambda i: F.array(i, i + 1, i + 2)))
     return ordered.withColumn("n_repeat_words", F.size(F.array_distinct(places)).cast("long")).drop("_windows")
 

@@ -53,3 +53,12 @@ def test_frequent_lines(spark):
         assert (menu in r["clean_text"]) == (r["doc_id"] < 16 and not boilerplate)
         assert r["kept"] == (not boilerplate or r["doc_id"] % 2 == 1)
     assert apply_line_rules(df.limit(0)).count() == 0
+
+
+def test_pages_with_common_words_are_counted_singly(spark):
+    rng = random.Random(3)
+    common = "the of and to in is that for it as was with be by on".split()
+    menu = "home news contact"
+    docs = [(i, f"{menu}\n{' '.join(rng.choices(common, k=80))}", "h", "") for i in range(60)]
+    rows = apply_line_rules(spark.createDataFrame(docs, SCHEMA)).collect()
+    assert [r["n_removed_words"] for r in rows] == [3] * 60
