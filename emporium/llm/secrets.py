@@ -1,6 +1,7 @@
 """Finding and masking credentials, with a random forest that rejects false positives.
 
-Every long run of key-like characters with a digit is a candidate. The forest judges it by length
+Candidates are long runs of key-like characters with a digit, keys in an issuer's format, and every
+value assigned to a credential's name, whatever its length and characters. The forest judges it by length
 and character transitions, by how much of it dictionary words cover, by the path of its document and
 by the words around it. It learns from labelled findings: given ones, or those that rules decide for
 certain (an issuer's key format or an assignment to a credential's name on one side, plain numbers
@@ -29,7 +30,12 @@ MASK = "[secret]"
 
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{16,}={0,2}")
 ISSUED = re.compile(r"(AKIA|ASIA)[A-Z0-9]{16}|gh[pousr]_[A-Za-z0-9]{36}|xox[abpr]-[A-Za-z0-9-]{20,}")
-ASSIGNED = re.compile(r"(password|passwd|secret|token|api[_-]?key|access[_-]?key)['\"]?\s*[:=]+\s*['\"]?$", re.IGNORECASE)
+NAMED = r"(?:password|passwd|secret|token|api[_-]?key|access[_-]?key)['\"]?\s*[:=]+\s*"
+ASSIGNED = re.compile(NAMED + r"['\"]?$", re.IGNORECASE)
+#: A value in quotes, or else all up to the next white space.
+ASSIGNMENT = re.compile(NAMED + r'''(?:"((?:\\.|[^"\\\n])++)"|'((?:\\.|[^'\\\n])++)'|['"]?([^\s'"]\S*))''', re.IGNORECASE)
+#: What stands in the place of a credential: nothing, a variable, a call or a gap to fill in.
+REFERENCE = re.compile(r"none|null|nil|true|false|\$\{\w+\}|<[^<>]*>|\{\{.*\}\}|\*+|[A-Za-z_][\w.]*(\(.*\)|\[.*\])[,;]*", re.IGNORECASE)
 PLAIN = re.compile(r"[0-9]+|[A-Za-z]+[-_/][A-Za-z-_/]*[0-9]{0,4}|[0-9]+([-/][0-9]+)+")
 NEAR = 40
 
@@ -45,7 +51,7 @@ class Judge:
     forest: Forest | None
 
     def features(self, findings: list[tuple[str, str, str, str]]) -> np.ndarray:
-        return np.array([self._features(*f) for f in findings]).reshape(len(findings), 12)
+        return np.array([self._features(*f) for f in findings]).reshape(len(findings), 13)
 
     def _features(self, path: str, value: str, before: str, after: str) -> list[float]:
         kinds = ["d" if c.isdigit() else "u" if c.isupper() else "l" if c.islower() else "s" for c in value]
@@ -65,6 +71,7 @@ class Judge:
             self.odds.get(f"path {path}", 0.0),
             max(near, default=0.0),
             min(near, default=0.0),
+            float(ASSIGNED.search(before) is not None),
         ]
 
     def _coverage(self, value: str) -> float:
@@ -80,7 +87,8 @@ class Judge:
         if not findings:
             return np.zeros(0)
         if self.forest is None:
-            return np.array([float(label(*f[1:]) or 0) for f in findings])
+            known = [(label(*f[1:]), ASSIGNED.search(f[2]) is not None) for f in findings]
+            return np.array([float(assigned if one is None else one) for one, assigned in known])
         return self.forest.score(self.features(findings))
 
 
@@ -92,18 +100,37 @@ def _near_words(before: str, after: str) -> list[str]:
 
 def label(value: str, before: str, after: str) -> int | None:
     """1 for certain secrets, 0 for certain false positives, None where rules can't tell."""
-    if ISSUED.fullmatch(value) or ASSIGNED.search(before) and not PLAIN.fullmatch(value):
+    if ISSUED.fullmatch(value):
         return 1
+    if ASSIGNED.search(before):
+        if REFERENCE.fullmatch(value):
+            return 0
+        return None if value.isalpha() or PLAIN.fullmatch(value) else 1  # a word or number may be a password
     return 0 if PLAIN.fullmatch(value) else None
 
 
 def candidates(path: str | None, text: str | None) -> list[tuple[int, tuple[str, str, str, str]]]:
     """Where candidates start in a text, and the findings they make."""
     text = text or ""
-    return [
-        (m.start(), (path or "", m[0], text[max(0, m.start() - NEAR) : m.start()], text[m.end() : m.end() + NEAR]))
-        for m in CANDIDATE.finditer(text)
-    ]
+    spans = {m.span() for pattern in (CANDIDATE, ISSUED) for m in pattern.finditer(text)}
+    for m in ASSIGNMENT.finditer(text):
+        start, end = m.span(m.lastindex)
+        if m.lastindex == 3:
+            end = start + len(m[3].rstrip(",;'\""))
+        if end > start:
+            spans.add((start, end))
+    return [(a, (path or "", text[a:b], text[max(0, a - NEAR) : a], text[b : b + NEAR])) for a, b in sorted(spans)]
+
+
+def _joined(spans: list[tuple[int, int, float]]) -> list[tuple[int, int, float]]:
+    """Sorted ``(start, length, score)`` with overlapping ones made one."""
+    out: list[tuple[int, int, float]] = []
+    for at, size, score in spans:
+        if out and at < out[-1][0] + out[-1][1]:
+            first, length, best = out.pop()
+            at, size, score = first, max(first + length, at + size) - first, max(best, score)
+        out.append((at, size, score))
+    return out
 
 
 def labelled_findings(docs: DataFrame, path: str) -> DataFrame:
@@ -156,7 +183,8 @@ def mask_secrets(docs: DataFrame, path: str = "source", findings: DataFrame | No
 
     ``path`` names the column that tells where a document comes from. ``findings`` are labelled rows
     ``(path, value, before, after, label)``; by default rules label the documents' own. If all labels
-    agree there is nothing to learn, and the rules alone decide. Null and empty texts have no secrets
+    agree there is nothing to learn: the rules alone decide, and values assigned to a credential's name that
+    they leave open are masked. Null and empty texts have no secrets
     and stay as they are. Columns of ``docs`` named as the added ones are replaced.
     """
     judge = docs.sparkSession.sparkContext.broadcast(learn(docs, labelled_findings(docs, path) if findings is None else findings))
@@ -165,7 +193,7 @@ def mask_secrets(docs: DataFrame, path: str = "source", findings: DataFrame | No
         texts = column(run, "text").to_pylist()
         found = [candidates(p, t) for p, t in zip(column(run, path).cast(pa.string()).to_pylist(), texts)]
         scores = iter(judge.value.scores([f for doc in found for _, f in doc]).tolist())
-        secrets = [[(at, len(f[1]), s) for at, f in doc if (s := next(scores)) >= 0.5] for doc in found]
+        secrets = [_joined([(at, len(f[1]), s) for at, f in doc if (s := next(scores)) >= 0.5]) for doc in found]
         for i, spans in enumerate(secrets):
             for at, size, _ in reversed(spans):
                 texts[i] = texts[i][:at] + MASK + texts[i][at + size :]
