@@ -154,9 +154,8 @@ def _dictionary(docs: DataFrame) -> frozenset[str]:
         size = w.end - w.start
         at = np.flatnonzero((size > 2) & (size < 9))
         _, first, n = np.unique(w.hash[at], return_index=True, return_counts=True)
-        often = n > 1  # a word that a few megabytes hold once is not among the most frequent
-        text = [w.word(i).decode(errors="replace") for i in at[first[often]]]
-        return pa.RecordBatch.from_arrays([pa.array(text, pa.string()), pa.array(n[often])], ["word", "n"])
+        text = [w.word(i).decode(errors="replace") for i in at[first]]
+        return pa.RecordBatch.from_arrays([pa.array(text, pa.string()), pa.array(n)], ["word", "n"])
 
     counts = map_runs(docs.select("text"), count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
     return frozenset(r["word"] for r in counts.orderBy(F.desc("n"), "word").limit(DICTIONARY_WORDS).collect() if r["word"].isalpha())
