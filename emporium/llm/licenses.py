@@ -12,6 +12,7 @@ places cannot hold a run of two words.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -35,9 +36,56 @@ TEMPLATES = {
     "mpl": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
 }
 
+_FREE = (
+    "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} as published by "
+    "the Free Software Foundation, either version {} of the License, or (at your option) any later version"
+)
+
+#: Short notices and file headers.
+NOTICES = {
+    "agpl-3": [_FREE.format("Affero General Public License", "3"), "GNU Affero General Public License"],
+    "apache": ["the Apache License", "SPDX-License-Identifier: Apache-2.0"],
+    "bsd": ["the BSD License", "BSD 2-Clause License", "BSD 3-Clause License", "2-clause BSD license", "3-clause BSD license",
+            "SPDX-License-Identifier: BSD"],
+    "gpl-2": [_FREE.format("General Public License", "2"), "GNU General Public License version 2", "SPDX-License-Identifier: GPL-2.0"],
+    "gpl-3": [_FREE.format("General Public License", "3"), "GNU General Public License version 3", "SPDX-License-Identifier: GPL-3.0"],
+    "isc": ["the ISC License", "SPDX-License-Identifier: ISC"],
+    "lgpl-2.1": [_FREE.format("Lesser General Public License", "2.1"), "SPDX-License-Identifier: LGPL-2.1"],
+    "lgpl-3": [_FREE.format("Lesser General Public License", "3"), "SPDX-License-Identifier: LGPL-3.0"],
+    "mit": ["the MIT License", "SPDX-License-Identifier: MIT"],
+    "mpl": ["Mozilla Public License, version 2.0", "Mozilla Public License, v. 2.0", "SPDX-License-Identifier: MPL-2.0"],
+    "mpl-1.1": ["The contents of this file are subject to the Mozilla Public License Version 1.1", "SPDX-License-Identifier: MPL-1.1"],
+}
+
 LONG = 3
 MOST_GAP = 20
 LEAST_COVER = 0.6
+#: So many words of a template are enough, whatever their share of it.
+LEAST_WORDS = 25
+#: Shorter templates must be found whole.
+SHORT = 7
+
+
+def all_templates() -> dict[str, list[str]]:
+    """The openings, short notices, file headers and whole texts of each licence."""
+    out = {label: [text] for label, text in TEMPLATES.items()}
+    for label, texts in NOTICES.items():
+        out.setdefault(label, []).extend(texts)
+    for file in sorted((Path(__file__).parent / "license_texts").glob("*.txt")):
+        out.setdefault(file.stem, []).append(file.read_text(encoding="utf-8", errors="replace"))
+    return out
+
+
+def _chosen(spans: dict[tuple[str, int], tuple[float, int, int, int]], sizes: dict[tuple[str, int], int]) -> list[tuple]:
+    """One span for each label, sorted; where spans overlap, the one with the most words of its template."""
+    found: dict[str, tuple] = {}
+    taken: list[tuple[int, int]] = []
+    for name, (share, first, last, n) in sorted(spans.items(), key=lambda x: (-x[1][3], -x[1][0], x[0])):
+        enough = share >= (1 if sizes[name] < SHORT else LEAST_COVER) or n >= LEAST_WORDS
+        if enough and all(last < a or first > b for a, b in taken):
+            taken.append((first, last))
+            found.setdefault(name[0], (name[0], share, first, last, n))
+    return [found[label] for label in sorted(found)]
 
 
 @dataclass
@@ -112,10 +160,10 @@ class Automaton:
             out.append((state, size))
         return out
 
-    def spans(self, runs: list[tuple[int, int, int]]) -> dict[str, tuple[float, int, int]]:
-        """For each template its best chain of runs ``(end, state, size)``: covered share, first and last word."""
+    def spans(self, runs: list[tuple[int, int, int]]) -> dict[str, tuple[float, int, int, int]]:
+        """For each template its best chain of runs ``(end, state, size)``: covered share, first and last word, words covered."""
         open_chains: dict[str, tuple[int, int, int, int]] = {}
-        best: dict[str, tuple[float, int, int]] = {}
+        best: dict[str, tuple[float, int, int, int]] = {}
         for end, state, size in runs:
             for name, place in self.states[state].ends.items():
                 covered, reached, first, last = open_chains.get(name, (0, 0, 0, -MOST_GAP - 1))
@@ -124,27 +172,32 @@ class Automaton:
                 covered += min(size, place - reached)
                 open_chains[name] = (covered, place, first, end)
                 if (share := covered / self.sizes[name]) > best.get(name, (0.0,))[0]:
-                    best[name] = (share, first, end - 1)
+                    best[name] = (share, first, end - 1, covered)
         return best
 
 
 def find_licenses(
-    docs: DataFrame, templates: dict[str, str] = TEMPLATES, phrases: dict[str, str] = PHRASES, keep: list[str] | None = None
+    docs: DataFrame,
+    templates: dict[str, list[str]] | None = None,
+    phrases: dict[str, str] = PHRASES,
+    keep: list[str] | None = None,
 ) -> DataFrame:
     """``docs`` with ``n_words``, phrase counts and places, and the licence ``spans`` of each text.
 
     ``n_phrases`` counts all places of ``phrases`` (two words or more each), ``first_word`` and
     ``last_word`` are the smallest and largest word number where one starts, and ``phrase_labels`` what
-    they stand for. ``spans`` holds a label, the share of its template found, and the first and last
-    word. Null and empty texts have no words. Columns of ``docs`` named as the added ones are replaced.
+    they stand for. ``spans`` holds a label, the share of its template found, the first and last
+    word, and how many words of the template were found. ``templates`` are texts for each label, by default
+    those of ``all_templates``. Null and empty texts have no words. Columns of ``docs`` named as the added ones are replaced.
     """
-    texts = [*templates.values(), *phrases]
+    named_texts = {(label, i): t for label, ts in (templates or all_templates()).items() for i, t in enumerate(ts)}
+    texts = [*named_texts.values(), *phrases]
     w = words(pa.array(texts), ALPHANUMERIC, lower=True)
     tokens = [w.hash[a:b].tolist() for a, b in zip(w.first[:-1], w.first[1:])]
-    named = list(zip(tokens[len(templates) :], phrases.values()))
+    named = list(zip(tokens[len(named_texts) :], phrases.values()))
     if any(len(t) < 2 for t in tokens):
         raise ValueError("templates and phrases need two words or more")
-    automaton = Automaton(dict(zip(templates, tokens)), named)
+    automaton = Automaton(dict(zip(named_texts, tokens)), named)
     pairs = np.unique(window_hashes(w.hash, 2)[w.windows(2)])
     openings = np.unique([window_hashes(np.array(t, np.uint64), 2)[0] for t, _ in named] or np.zeros(0, np.uint64))
 
@@ -173,7 +226,7 @@ def find_licenses(
                     runs.setdefault(text, []).append((a0 + i + 1, state, size))
         found = [places.get(i) or [] for i in range(run.num_rows)]
         spans = [automaton.spans(runs[i]) if i in runs else {} for i in range(run.num_rows)]
-        names = ("label", "share", "first_word", "last_word")
+        names = ("label", "share", "first_word", "last_word", "matched_words")
         return {
             "n_words": pa.array(w.counts),
             "n_phrases": pa.array([len(x) for x in found], pa.int64()),
@@ -181,14 +234,14 @@ def find_licenses(
             "last_word": pa.array([max(x)[0] if x else None for x in found], pa.int64()),
             "phrase_labels": pa.array([sorted({y for _, y in x}) for x in found], pa.list_(pa.string())),
             "spans": pa.array(
-                [[dict(zip(names, (name, *s))) for name, s in sorted(x.items()) if s[0] >= LEAST_COVER] for x in spans],
-                pa.list_(pa.struct(dict(zip(names, (pa.string(), pa.float64(), pa.int64(), pa.int64()))))),
+                [[dict(zip(names, s)) for s in _chosen(x, automaton.sizes)] for x in spans],
+                pa.list_(pa.struct(dict(zip(names, (pa.string(), pa.float64(), pa.int64(), pa.int64(), pa.int64()))))),
             ),
         }
 
     added = (
         "n_words long, n_phrases long, first_word long, last_word long, phrase_labels array<string>, "
-        "spans array<struct<label:string,share:double,first_word:long,last_word:long>>"
+        "spans array<struct<label:string,share:double,first_word:long,last_word:long,matched_words:long>>"
     )
     return add_columns(docs, find, added, keep=keep)
 

@@ -3,7 +3,7 @@
 import random
 import re
 
-from emporium.llm.licenses import PHRASES, TEMPLATES, Automaton, find_licenses
+from emporium.llm.licenses import PHRASES, TEMPLATES, Automaton, all_templates, find_licenses
 
 
 def test_matching_statistics():
@@ -36,3 +36,23 @@ def test_documents(spark):
         assert (r["first_word"], r["last_word"]) == ((min(places)[0], max(places)[0]) if places else (None, None))
         assert ("mit" in [s["label"] for s in r["spans"]]) == (TEMPLATES["mit"] in (text or ""))
     assert find_licenses(df.limit(0)).count() == 0
+
+
+def test_notices_headers_and_partial_texts(spark):
+    header = (
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public "
+        "License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."
+    )
+    whole = {label: texts[-1] for label, texts in all_templates().items()}
+    texts = {
+        "Released under the MIT License.": ["mit"],
+        header: ["gpl-3"],
+        header.replace("version 3", "version 2"): ["gpl-2"],
+        whole["mit"].split("\n", 1)[1]: ["mit"],
+        whole["isc"]: ["isc"],
+        whole["mpl-1.1"]: ["mpl-1.1"],
+        "Released under the terms of the house.": [],
+    }
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["doc_id"]: [s["label"] for s in r["spans"]] for r in find_licenses(df).collect()}
+    assert [found[i] for i in range(len(texts))] == list(texts.values())
