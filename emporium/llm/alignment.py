@@ -133,11 +133,10 @@ class Aligned:
 def align_run(texts: pa.Array, a: str, b: str) -> Aligned:
     """Align both tokenizers on each text with a space before it. Texts that a side can't give back have no words."""
     left, right, names = _pair(a, b)
-    texts = pc.if_else(pc.equal(pc.binary_length(texts), 0), None, texts)
-    data, offsets = utf8(pc.binary_join_element_wise(pa.scalar(""), texts, " "))
-    start = _word_starts(data, offsets) if right.splits else offsets[:-1][np.diff(offsets) > 0]
-    end = np.append(start[1:], len(data))[: len(start)]
+    data, offsets = utf8(pc.binary_join_element_wise("", pc.fill_null(texts, ""), " "))
+    start = _word_starts(data, offsets) if right.splits else offsets[:-1][np.diff(offsets) > 1]
     text = np.searchsorted(offsets, start, "right") - 1
+    end = np.minimum(np.append(start[1:], len(data))[: len(start)], offsets[text + 1])
     _, first, word = np.unique(hash_spans(data, start, end), return_index=True, return_inverse=True)
     flat = data.tobytes()
     words = [flat[i:j].decode() for i, j in zip(start[first].tolist(), end[first].tolist())]
@@ -188,9 +187,8 @@ def _word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     two = wide[far + 1] << 8 | before[far]
     after_space[far] = np.isin(two, _WIDE_SPACE) | np.isin(wide[far] << 16 | two, _WIDE_SPACE)
     begins = (data == 0x20) & ~after_space
-    full = np.diff(offsets) > 0
-    begins[offsets[1:][full] - 1] = False
-    begins[offsets[:-1][full]] = True
+    begins[offsets[1:] - 1] = False
+    begins[offsets[:-1][np.diff(offsets) > 1]] = True
     return np.flatnonzero(begins)
 
 

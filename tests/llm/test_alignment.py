@@ -5,10 +5,11 @@ from collections import Counter
 from hashlib import sha256
 
 import numpy as np
+import pyarrow as pa
 import sentencepiece
 from tokenizers import Tokenizer
 
-from emporium.llm.alignment import align_tokens, token_groups
+from emporium.llm.alignment import align_run, align_tokens, token_groups
 from emporium.llm.bpe import tokenizer_file
 from emporium.llm.sparse import Rows, in_rows
 
@@ -94,6 +95,12 @@ def test_matches_a_plain_walk(spark):
     assert align_tokens(df.limit(0), A, B).count() == 0
 
 
+def test_slices_of_texts():
+    made = pa.array(["é a", "", None, "ß b c", "ö", ""])
+    for i in range(len(made)):
+        assert align_run(made[i:], A, B).written() == align_run(made, A, B).written()[i:]
+
+
 def test_products_of_sparse_matrices():
     rng = np.random.default_rng(2)
     for _ in range(20):
