@@ -234,9 +234,25 @@ def _node_ties(batches: list[pa.RecordBatch], cut: int) -> pa.RecordBatch:
             break
         children = _children(key[at], sketch[row[at]])
         key, row = children.ravel(), np.repeat(row[at], BRANCHES)
-    pairs = np.sort(np.concatenate(found), axis=1)
-    pairs = np.unique(pairs[pairs[:, 0] != pairs[:, 1]], axis=0)
-    return pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
+    a, b = spanning_ties(np.concatenate(found))
+    return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+
+
+def spanning_ties(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One tie for each id that the pairs connect with a smaller one, to the smallest such id."""
+    ids, ends = np.unique(pairs, return_inverse=True)
+    a, b = ends.reshape(-1, 2).T
+    low = np.arange(len(ids))
+    while True:
+        before = low.copy()
+        least = np.minimum(low[a], low[b])
+        # The lowest id that either end knows spreads to both ends and to those that they follow.
+        for at in (a, b, before[a], before[b]):
+            np.minimum.at(low, at, least)
+        low = low[low]
+        if (low == before).all():
+            tied = np.flatnonzero(low != np.arange(len(ids)))
+            return ids[tied], ids[low[tied]]
 
 
 def _confirm(docs: DataFrame, groups: DataFrame, shingle: int, percent: int, most: int) -> DataFrame:

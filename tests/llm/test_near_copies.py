@@ -2,10 +2,12 @@
 
 import random
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from emporium.llm.components import components
-from emporium.llm.near_copies import link_near_copies
+from emporium.llm.near_copies import BRANCHES, LARGE_NODE, TREES, _sketches, _ties, link_near_copies, spanning_ties
 
 
 def lower(text):
@@ -47,6 +49,27 @@ def test_matches_all_pairs(spark, limits):
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"], r["kept"]) for r in rows} == expected(docs, 2, 80)
 
 
+def test_a_large_group_needs_few_ties(spark):
+    rng = random.Random(5)
+    base = [f"w{i}" for i in range(120)]
+    texts = [" ".join(x if rng.random() > 0.02 else f"v{rng.randint(0, 999)}" for x in base) for _ in range(1500)]
+    sketches = _sketches(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 2)
+    ties = _ties(sketches.select(F.col("doc_id").alias("id"), "sketch"), 80, LARGE_NODE)
+    assert ties.count() <= TREES * BRANCHES * len(texts)
+    assert {r["component"] for r in components(ties).collect()} == {0}
+
+
+def test_spanning_ties():
+    rng = np.random.default_rng(4)
+    for n in (0, 1, 5, 40, 90):
+        pairs = rng.integers(0, 60, (n, 2)) * 7
+        low = {i: i for i in pairs.ravel().tolist()}
+        for _ in range(n):
+            for a, b in pairs.tolist():
+                low[a] = low[b] = min(low[a], low[b])
+        assert dict(zip(*map(np.ndarray.tolist, spanning_ties(pairs)))) == {i: k for i, k in low.items() if i != k}
+
+
 def test_odd_rows(spark):
     df = spark.createDataFrame([(1, "a b c"), (1, "a b c"), (None, "a b c"), (None, None)], "doc_id long, text string")
     rows = sorted(link_near_copies(df, shingle=2).collect(), key=str)
