@@ -2,26 +2,31 @@
 
 Menus, notices and other boilerplate recur on many pages of a host. Each normalised line is hashed,
 the distinct documents that carry it are counted for each host, and lines above the limit are
-removed; a document that loses more than half its words that way is rejected. Copies of one
-document are one document here: they are told apart by the smallest hash of the runs of five words
-outside the line. Near copies mostly share it and unrelated pages rarely do, however common their
-words are, so a page that was copied a thousand times is not taken for boilerplate.
+removed; a document that loses more than half its words that way is rejected.
 
-Everything is built-in Spark expressions. Distinct lines are counted in two steps, so neither a huge
-host nor a line that stands on a third of all pages gathers its rows in one task.
+Copies of one document count as one, so a page that was copied a thousand times is not taken for
+boilerplate. A document's sketch holds the smallest hashes of its word pairs. Keys made of a few minwise
+hashes lead each document to the first one that shares its most common key, and their sketches tell
+whether it is a copy of that one or a page that only has menus and notices in common with it.
+
+Everything is built-in Spark expressions. Lines and keys are counted with partial sums, so neither a
+huge host nor a line that stands on a third of all pages gathers its rows in one task.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from emporium.operators.ranking import materialize
 from emporium.sources.tables import read_table
 
 MOST_DOCUMENTS = 50
 LEAST_WORDS = 50
+#: Hashes in a document's sketch, the keys made from it, minwise hashes in each key, and the similarity of copies.
+SKETCH, KEYS, ORDERS, ALIKE = 64, 8, 3, 0.7
+#: A line belongs to a copied text if fewer than one in so many rows with it are documents of their own.
+COPIES = 10
 
 SPACES = " \t\n\x0b\f\r"
 SPACE = r"[ \t\n\x0B\f\r]+"
@@ -89,20 +94,27 @@ def _line_words(line: Column) -> Column:
     return F.split(F.btrim(line, F.lit(SPACES)), SPACE)
 
 
-def _least_run(line: Column) -> Column:
-    """The smallest hash of five neighbouring words of a line, or of all its words if they are fewer."""
+def _sketch(words: Column) -> Column:
+    """The smallest hashes of a text's different pairs of neighbouring words, or of its only word."""
+    pairs = F.zip_with(words, _later(words, 1), lambda x, y: F.xxhash64(x, y))
+    pairs = F.slice(pairs, F.lit(1), F.greatest(F.size(words) - 1, F.lit(1)))
+    return F.slice(F.sort_array(F.array_distinct(pairs)), 1, SKETCH)
+
+
+def _keys(sketch: Column) -> Column:
+    """``KEYS`` hashes, each from the smallest entries of a sketch under a few orders."""
 
-    def once(value: Column, f: Callable[[Column], Column]) -> Column:
-        return F.get(F.transform(F.array(value), f), F.lit(0))
+    def least(order: int) -> Column:
+        return F.array_min(F.transform(sketch, lambda x: F.xxhash64(x, F.lit(order))))
 
-    def joined(a: Column, b: Column) -> Column:
-        return F.zip_with(a, b, lambda x, y: F.xxhash64(x, y))
+    return F.array(*[F.xxhash64(F.lit(k), *[least(k * ORDERS + i) for i in range(ORDERS)]) for k in range(KEYS)])
 
-    def least(w: Column, two: Column) -> Column:
-        five = joined(joined(two, _later(two, 2)), _later(w, 4))
-        return F.array_min(F.slice(five, F.lit(1), F.greatest(F.size(w) - 4, F.lit(1))))
 
-    return once(_line_words(F.lower(line)), lambda w: once(joined(w, _later(w, 1)), lambda two: least(w, two)))
+def _similarity(a: Column, b: Column) -> Column:
+    """How similar two documents are, judged by the smallest hashes that either sketch has."""
+    size = F.least(F.greatest(F.size(a), F.size(b)), F.lit(SKETCH))
+    both = F.slice(F.sort_array(F.array_union(a, b)), F.lit(1), F.greatest(size, F.lit(1)))
+    return F.size(F.array_intersect(both, F.array_intersect(a, b))) / F.greatest(size, F.lit(1))
 
 
 def _later(a: Column, n: int) -> Column:
@@ -112,25 +124,36 @@ def _later(a: Column, n: int) -> Column:
 
 def _frequent_lines(read: DataFrame, host: str, most: int) -> DataFrame:
     """For each row with frequent lines: their hashes in ``_removed`` and how many words they take."""
-    # Outer explosions drop nothing here and spare Spark a filter that would compute the arrays twice.
-    known = read.select(F.col(host).alias("host"), "_lines", F.transform("_lines", _least_run).alias("least"))
-    known = known.withColumn("low", F.slice(F.sort_array(F.array_distinct("least")), 1, 2))
-    known = known.select("host", "low", F.explode_outer(F.arrays_zip("_lines", "least")).alias("l"))
-    # A document is known by the smallest hash of five words outside of the line in question.
-    low, next_low = F.get("low", F.lit(0)), F.get("low", F.lit(1))
-    document = F.coalesce(F.when(F.col("l.least") == low, next_low).otherwise(low), F.lit(0).cast("long"))
-    known = known.where("l is not null").select("host", _line_hash(F.col("l._lines")).alias("line"), document.alias("document"))
-    lines = read.select(F.col(host).alias("host"), "_row", F.posexplode_outer("_lines").alias("place", "text"))
-    lines = lines.where("text is not null").select(
-        "host", "_row", "place", _line_hash(F.col("text")).alias("line"), F.size(_line_words(F.col("text"))).alias("n")
-    )
-    frequent = known.groupBy("host", "line").agg(F.count_distinct("document").alias("documents"))
-    frequent = frequent.where(F.col("documents") > most).select(F.col("host").alias("_host"), F.col("line").alias("_line"))
-    found = lines.join(frequent, F.col("host").eqNullSafe(F.col("_host")) & (F.col("line") == F.col("_line")))
-    found = found.dropDuplicates(["_row", "place"])  # equal rows share a key, and so their lines
+    line = F.transform("_lines", lambda x: F.struct(_line_hash(x).alias("line"), F.size(_line_words(x)).alias("n")))
+    marks = materialize(read.select(F.col(host).alias("host"), "_row", _sketch(F.col("_words")).alias("sketch"), line.alias("lines")))
+    lines = marks.select("host", "_row", F.posexplode("lines").alias("place", "l")).select("host", "_row", "place", "l.*")
+    common = marks.select("host", F.explode(F.array_distinct("lines.line")).alias("line")).groupBy("host", "line").count()
+    common = common.where(F.col("count") > most).select(F.col("host").alias("_host"), F.col("line").alias("_line"))
+    same_line = F.col("host").eqNullSafe(F.col("_host")) & (F.col("line") == F.col("_line"))
+    found = materialize(lines.join(common, same_line).drop("_host", "_line"))
+
+    rows = found.select("_row").distinct()
+    documents = _documents(marks.select("host", "_row", "sketch").dropDuplicates(["_row"]).join(rows, "_row"))
+    documents = found.select("host", "line", "_row").distinct().join(documents, "_row")
+    frequent = documents.groupBy("host", "line").agg(F.count_distinct("document").alias("n"), F.count("document").alias("rows"))
+    frequent = frequent.where((F.col("n") > most) & (COPIES * F.col("n") >= F.col("rows")))
+    frequent = frequent.select(F.col("host").alias("_host"), F.col("line").alias("_line"))
+    found = found.join(frequent, same_line).dropDuplicates(["_row", "place"])  # equal rows share a key, and so their lines
     return found.groupBy("_row").agg(F.collect_set("line").alias("_removed"), F.sum("n").alias("n_removed_words"))
 
 
+def _documents(rows: DataFrame) -> DataFrame:
+    """``(_row, document)`` for ``rows(host, _row, sketch)``: copies have the ``_row`` of one of them, others their own."""
+    keys = rows.select("host", "_row", F.explode(_keys(F.col("sketch"))).alias("key"))
+    shared = keys.groupBy("host", "key").agg(F.count("*").alias("n"), F.min("_row").alias("first")).where("n > 1")
+    shared = shared.select(F.col("host").alias("_host"), F.col("key").alias("_key"), "n", "first")
+    met = keys.join(shared, F.col("host").eqNullSafe(F.col("_host")) & (F.col("key") == F.col("_key")))
+    met = met.groupBy("_row").agg(F.max(F.struct("n", "key", "first")).getField("first").alias("first"))
+    firsts = rows.select(F.col("_row").alias("first"), F.col("sketch").alias("other"))
+    alike = rows.join(met, "_row").join(firsts, "first").where(_similarity(F.col("sketch"), F.col("other")) >= ALIKE)
+    return rows.select("_row").join(alike.select("_row", "first"), "_row", "left").select("_row", F.coalesce("first", "_row").alias("document"))
+
+
 def _repeats(read: DataFrame) -> DataFrame:
     """Add ``n_repeat_words``, the words inside three-word windows that a text holds more than once.
 

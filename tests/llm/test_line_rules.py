@@ -62,3 +62,28 @@ def test_pages_with_common_words_are_counted_singly(spark):
     docs = [(i, f"{menu}\n{' '.join(rng.choices(common, k=80))}", "h", "") for i in range(60)]
     rows = apply_line_rules(spark.createDataFrame(docs, SCHEMA)).collect()
     assert [r["n_removed_words"] for r in rows] == [3] * 60
+
+
+def test_many_shared_lines_deplete_short_pages(spark):
+    """Twelve lines of ten words on 120 pages of one host, beside 60 or 200 words of their own."""
+    rng = random.Random(7)
+    vocabulary = [f"w{i}" for i in range(5000)]
+    shared = [" ".join(rng.choices(vocabulary, k=10)) for _ in range(12)]
+    for own, kept in ((60, False), (200, True)):
+        docs = []
+        for i in range(120):
+            lines = shared + [" ".join(rng.choices(vocabulary, k=10)) for _ in range(own // 10)]
+            docs.append((i, "\n".join(lines), "h", ""))
+        rows = apply_line_rules(spark.createDataFrame(docs, SCHEMA)).collect()
+        assert {(r["n_removed_words"], r["kept"]) for r in rows} == {(120, kept)}
+
+
+def test_near_copies_are_not_boilerplate(spark):
+    rng = random.Random(8)
+    base = [f"w{i}" for i in range(300)]
+    docs = []
+    for i in range(600):
+        w = [x if rng.random() > 0.02 else f"v{rng.randint(0, 10**6)}" for x in base]
+        docs.append((i, "\n".join(" ".join(w[k : k + 15]) for k in range(0, 300, 15)), "h", ""))
+    rows = apply_line_rules(spark.createDataFrame(docs, SCHEMA)).collect()
+    assert all(r["kept"] and r["n_removed_words"] == 0 for r in rows)
