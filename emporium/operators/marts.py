@@ -339,32 +339,77 @@ def category_performance(
     )
 
 
-# The metric dictionary published with the marts: name, display name, definition,
-# formula, scope, grain, source fields and currency (NULL where a metric has none).
+DELIVERED_SCOPE = "order_status = delivered"
+PLACED_SCOPE = "all placed orders"
+RATED_SCOPE = "delivered orders with category and review"
+
+# The metric dictionary published with the marts: name, display name, definition, scope, grain and source fields,
+# and the expression that gives the current value from one row of overview, buyer means and ratings (None: a code).
 METRICS = [
-    ("total_placed_orders", "Placed orders", "Orders placed in any status", "COUNT(order_id)", "all orders", "overview, month", "mkt_orders.order_id", None),
-    ("orders", "Delivered orders", "Orders that reached the customer", "COUNT(order_id) WHERE delivered", "delivered", "overview, month", "mkt_orders.order_status", None),
-    ("purchasing_customers", "Buyers", "Distinct persons with a delivered order", "COUNT(DISTINCT customer_unique_id)", "delivered", "overview, month", "mkt_customers.customer_unique_id", None),
-    ("repeat_customers", "Repeat buyers", "Persons with at least two delivered orders", "COUNT(person WHERE orders >= 2)", "delivered", "overview", "mkt_customers.customer_unique_id", None),
-    ("repeat_purchase_rate", "Repeat rate", "Share of buyers who bought again", "repeat_customers / purchasing_customers", "delivered", "overview, segment", "mkt_customers.customer_unique_id", None),
-    ("merchandise_gmv_brl", "GMV", "Item value of delivered orders, without freight", "SUM(price)", "delivered", "overview, month, category", "order_items.price", "BRL"),
-    ("paid_value_brl", "Paid value", "Payments of delivered orders", "SUM(payment_value)", "delivered", "overview, month", "order_payments.payment_value", "BRL"),
-    ("units_sold", "Units", "Item rows of delivered orders", "COUNT(order_item_id)", "delivered", "overview, month, category", "order_items.order_item_id", None),
-    ("freight_value_brl", "Freight", "Freight of delivered orders", "SUM(freight_value)", "delivered", "overview, month, category", "order_items.freight_value", "BRL"),
-    ("aov_brl", "Average order value", "GMV per delivered order", "merchandise_gmv_brl / orders", "delivered", "overview, month", "order_items.price", "BRL"),
-    ("average_review_score", "Review score", "Mean score per review row of delivered orders", "SUM(review_score) / COUNT(review)", "delivered", "overview, month, category", "order_reviews.review_score", None),
-    ("canceled_orders", "Cancellations", "Orders with status canceled", "COUNT(order_id) WHERE canceled", "all orders", "overview, month", "mkt_orders.order_status", None),
-    ("cancel_rate", "Cancel rate", "Canceled orders over placed orders", "canceled_orders / total_placed_orders", "all orders", "overview, month", "mkt_orders.order_status", None),
-    ("rfm_score", "RFM score", "100 x recency score + 10 x frequency score + monetary score", "100R + 10F + M", "delivered", "customer", "mkt_orders.order_purchase_timestamp, order_items.price", None),
-    ("freight_ratio", "Freight ratio", "Freight over GMV of a category", "freight_value_brl / merchandise_gmv_brl", "delivered", "category", "order_items.freight_value, order_items.price", None),
-    ("low_rating_rate", "Low rating rate", "Share of reviews scored 2 or less", "COUNT(score <= 2) / COUNT(review)", "delivered", "category", "order_reviews.review_score", None),
+    ("orders", "Delivered orders", "Orders that reached the customer.", DELIVERED_SCOPE, "overview, month", "mkt_orders.order_status", "orders"),
+    ("purchasing_customers", "Buyers", "Persons with a delivered order.", DELIVERED_SCOPE, "overview, month", "mkt_customers.customer_unique_id", "purchasing_customers"),
+    ("repeat_customers", "Repeat buyers", "Persons with at least two delivered orders.", DELIVERED_SCOPE, "overview", "mkt_customers.customer_unique_id", "repeat_customers"),
+    ("repeat_purchase_rate", "Repeat rate", "Share of buyers who bought again.", DELIVERED_SCOPE, "overview, segment", "mkt_customers.customer_unique_id", "repeat_purchase_rate"),
+    ("merchandise_gmv_brl", "GMV", "Item value of delivered orders, without freight.", DELIVERED_SCOPE, "overview, month, category", "order_items.price", "merchandise_gmv_brl"),
+    ("paid_value_brl", "Paid value", "Payments of delivered orders.", DELIVERED_SCOPE, "overview, month", "order_payments.payment_value", "paid_value_brl"),
+    ("units_sold", "Units", "Items of delivered orders.", DELIVERED_SCOPE, "overview, month, category", "order_items.order_item_id", "units_sold"),
+    ("aov_brl", "Average order value", "GMV for each delivered order.", DELIVERED_SCOPE, "overview, month", "order_items.price", "aov_brl"),
+    ("average_review_score", "Review score", "Mean score of the reviews of delivered orders.", DELIVERED_SCOPE, "overview, month, category", "order_reviews.review_score", "average_review_score"),
+    ("cancel_rate", "Cancel rate", "Share of placed orders that were cancelled.", PLACED_SCOPE, "overview, month", "mkt_orders.order_status", "cancel_rate"),
+    ("customer_recency_days", "Recency", "Days since a buyer's last delivered order.", DELIVERED_SCOPE, "customer", "mkt_orders.order_purchase_timestamp", "recency_days"),
+    ("customer_frequency", "Frequency", "Delivered orders of a buyer.", DELIVERED_SCOPE, "customer", "mkt_orders.order_id", "frequency"),
+    ("customer_monetary_value_brl", "Monetary value", "Item value of a buyer's delivered orders.", DELIVERED_SCOPE, "customer", "order_items.price", "monetary_value_brl"),
+    ("rfm_score", "RFM score", "Three digits: scores for recency, frequency and monetary value.", DELIVERED_SCOPE, "customer", "mkt_orders.order_purchase_timestamp, order_items.price", None),
+    ("freight_ratio", "Freight ratio", "Freight over item value.", DELIVERED_SCOPE, "category", "order_items.freight_value, order_items.price", "try_divide(double(freight_value_brl), double(merchandise_gmv_brl))"),
+    ("low_rating_rate", "Low rating rate", "Share of reviews with a score of 2 or less, each counted for every category of its order.", RATED_SCOPE, "category", "order_reviews.review_score", "low_rating_rate"),
 ]
 
 
+def currency_of(metric: str) -> str | None:
+    return "BRL" if metric.endswith("_brl") else None
+
+
 def metric_definitions(spark: SparkSession) -> DataFrame:
     """The sixteen metric definitions shipped with the marts."""
+    rows = [(name, title, text, formula, scope, grain, fields, currency_of(name)) for name, title, text, scope, grain, fields, formula in METRICS]
     return spark.createDataFrame(
-        METRICS,
+        rows,
         "metric_name string, display_name string, definition string, formula string, "
         "scope string, grain string, source_fields string, currency string",
     )
+
+
+def metric_sheet(
+    rollup: DataFrame, items: DataFrame, reviews: DataFrame, products: DataFrame, delivered: str = DELIVERED, low_rating: int = 2
+) -> DataFrame:
+    """The metric dictionary with its as-of date and current values, one row per metric.
+
+    Customer metrics are means over buyers. A review counts once for each category of its order, as in
+    ``category_performance``.
+    """
+    overview = business_overview(rollup, delivered)
+    d = rollup.where(F.col("order_status") == delivered)
+    buyers = d.where("customer_unique_id is not null").groupBy("customer_unique_id").agg(
+        F.max(F.to_date("order_purchase_timestamp")).alias("last"),
+        F.count(F.lit(1)).alias("frequency"),
+        F.sum("merchandise_gmv_brl").cast("double").alias("monetary"),
+    )
+    # The mean recency follows from the mean last date, so no buyer has to meet the as-of date.
+    means = buyers.agg(F.avg(F.unix_date("last")).alias("last"), F.avg("frequency").alias("frequency"), F.avg("monetary").alias("monetary_value_brl"))
+    bought = items.join(products.select("product_id", F.coalesce("product_category_name", F.lit(MISSING_CATEGORY)).alias("category")), "product_id")
+    categories = bought.select("order_id", "category").distinct().groupBy("order_id").agg(F.count(F.lit(1)).alias("n"))
+    rated = reviews.join(d.select("order_id"), "order_id", "left_semi").join(categories, "order_id")
+    low = rated.agg(F.try_divide(F.sum(F.when(F.col("review_score") <= low_rating, F.col("n")).otherwise(0)), F.sum("n")).alias("low_rating_rate"))
+    one = overview.crossJoin(means).crossJoin(low).withColumn("recency_days", F.unix_date("as_of_date") - F.col("last"))  # one row each
+    rows = [
+        F.struct(
+            F.lit(name).alias("metric_name"),
+            F.lit(text).alias("definition"),
+            F.lit(scope).alias("order_scope"),
+            F.lit(currency_of(name)).cast("string").alias("currency_code"),
+            F.col("as_of_date"),
+            F.expr(value or "null").cast("double").alias("value"),
+        )
+        for name, _, text, scope, _, _, value in METRICS
+    ]
+    return one.select(F.explode(F.array(*rows)).alias("m")).select("m.*")

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from emporium.operators import buying, geography
+from emporium.operators import buying, geography, marts
+from emporium.plans import marketplace
 from emporium.sources.tables import read_table
 
 
@@ -29,6 +30,12 @@ def category_concentration(spark: SparkSession, root: str) -> DataFrame:
     return buying.category_concentration(*[read_table(spark, root, n) for n in ("mkt_orders", "order_items", "mkt_products")])
 
 
+def metric_sheet(spark: SparkSession, root: str) -> DataFrame:
+    """What each published metric means and what it is now."""
+    rest = [read_table(spark, root, n) for n in ("order_items", "order_reviews", "mkt_products")]
+    return marts.metric_sheet(marketplace.rollup_of(spark, root), *rest)
+
+
 _GEOGRAPHY = """
 g AS (SELECT geolocation_zip_code_prefix AS zip_code_prefix, geolocation_lat AS lat, geolocation_lng AS lng,
              strip_accents(regexp_replace(lower(geolocation_city), '^\\s+|\\s+$', '', 'g')) AS city,
@@ -94,3 +101,17 @@ SELECT category_id, gmv AS merchandise_gmv_brl, sellers, products, s.seller_id A
        p.product_id AS top_product_id, p.v::DOUBLE / NULLIF(gmv, 0)::DOUBLE AS top_product_share
 FROM a JOIN (SELECT * FROM s WHERE r = 1) s USING (category_id) JOIN (SELECT * FROM p WHERE r = 1) p USING (category_id)
 """
+
+METRIC_VALUES_SQL = f"""
+WITH o AS ({marketplace.BUSINESS_OVERVIEW_SQL}), r AS ({marketplace.CUSTOMER_RFM_SQL}),
+     m AS (SELECT AVG(recency_days) AS recency, AVG(frequency) AS frequency, AVG(monetary_value_brl) AS monetary FROM r),
+     c AS (SELECT DISTINCT order_id, COALESCE(product_category_name, '__missing__') AS category
+           FROM order_items JOIN mkt_products USING (product_id) JOIN mkt_orders USING (order_id) WHERE order_status = 'delivered'),
+     l AS (SELECT AVG((review_score <= 2)::INT) AS low FROM order_reviews JOIN c USING (order_id))
+SELECT v.name AS metric_name, as_of_date, v.value FROM o, m, l, LATERAL (VALUES
+  ('orders', orders::DOUBLE), ('purchasing_customers', purchasing_customers), ('repeat_customers', repeat_customers),
+  ('repeat_purchase_rate', repeat_purchase_rate), ('merchandise_gmv_brl', merchandise_gmv_brl), ('paid_value_brl', paid_value_brl),
+  ('units_sold', units_sold), ('aov_brl', aov_brl), ('average_review_score', average_review_score), ('cancel_rate', cancel_rate),
+  ('customer_recency_days', recency), ('customer_frequency', frequency), ('customer_monetary_value_brl', monetary), ('rfm_score', NULL),
+  ('freight_ratio', freight_value_brl::DOUBLE / NULLIF(merchandise_gmv_brl, 0)), ('low_rating_rate', low)) v(name, value)
+"""

@@ -12,6 +12,7 @@ Layout under ``out``: ``landing/``, ``warehouse/``, ``marts/`` and ``exports/``.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -184,25 +185,27 @@ def build_marketplace_marts(spark: SparkSession, out: str) -> DataFrame:
         built = checks.build_marts(spark, w, s)
         built_at = _now()
         stamped = {n: df.withColumns({"build_id": F.lit(build_id), "build_time": F.lit(built_at).cast("timestamp_ntz")}) for n, df in built.items()}
-        meta2 = publish.upsert_metadata(meta, {"status": "marts_built", "marts_build_id": build_id})
 
         def check(written: dict[str, DataFrame]) -> None:
             m = {n: written[n].drop("build_id", "build_time") for n in MART_EXPORT_KEYS}
             quality.gate(checks.mart_report(spark, w, s, m), "mart_quality_gate")
 
-        tables = {**stamped, publish.METADATA_TABLE: meta2}
-
         def counts(written: dict[str, DataFrame]) -> dict[str, DataFrame]:
-            return {"_tables": _rows(spark, {n: written[n] for n in MART_EXPORT_KEYS})}
-
-        publish.publish_layer(spark, tables, check, out, MARTS, build_id, derived=counts)
+            as_of = written["overview"].first()["as_of_date"]
+            settings = {"status": "marts_built", "marts_build_id": build_id, "as_of_date": str(as_of or "")}
+            return {
+                "_tables": _rows(spark, {n: written[n] for n in MART_EXPORT_KEYS}),
+                publish.METADATA_TABLE: publish.upsert_metadata(meta, settings),
+            }
+
+        publish.publish_layer(spark, stamped, check, out, MARTS, build_id, derived=counts)
     export_root = f"{out.rstrip('/')}/exports/{build_id}"
     for n, key in MART_EXPORT_KEYS.items():
-        path, attempt = f"{export_root}/{n}", 1
-        while _exists(spark, path) and not _exists(spark, f"{path}/_SUCCESS"):  # left by a run that was stopped
-            path, attempt = f"{export_root}/{n}-{attempt}", attempt + 1
-        if not _exists(spark, path):
-            export_csv(publish.read_published(spark, out, MARTS, n, build_id).drop("build_id", "build_time"), key, path)
+        if not _exists(spark, f"{export_root}/{n}"):
+            # The usual path appears when its rows are complete; a stopped run leaves a hidden folder at most.
+            begun = f"{export_root}/_{n}-{uuid.uuid4().hex}"
+            export_csv(publish.read_published(spark, out, MARTS, n, build_id).drop("build_id", "build_time"), key, begun)
+            _rename(spark, begun, f"{export_root}/{n}")
     return publish.read_published(spark, out, MARTS, "_tables", build_id)
 
 
@@ -211,6 +214,13 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(found)
 
 
+def _rename(spark: SparkSession, begun: str, path: str) -> None:
+    path_of = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    system = path_of(begun).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not system.rename(path_of(begun), path_of(path)):
+        raise OSError(f"cannot rename {begun} to {path}")
+
+
 def refresh(spark: SparkSession, root: str, out: str) -> DataFrame:
     """Land, model and aggregate in order; returns the published overview row."""
     land_marketplace_sources(spark, root, out)
@@ -256,11 +266,15 @@ def refresh_marketplace(spark: SparkSession, root: str, out: str | None = None)
     return refresh(spark, root, _output(spark, out, root))
 
 
+SETTINGS = "settings"
+
 
 def upsert_run_metadata(spark: SparkSession, root: str, out: str | None = None, updates: dict | None = None) -> DataFrame:
-    """Land the sources, then merge new settings into the landing's run metadata."""
+    """Land the sources, then merge new settings into the stored run metadata, new values winning."""
     out = _output(spark, out, root)
     land_marketplace_sources(spark, root, out)
-    current = publish.read_metadata(spark, out, LANDING)
+    current = publish.read_metadata(spark, out, SETTINGS)
+    current = publish.read_metadata(spark, out, LANDING) if current is None else current
     updates = updates or {"status": "validated", "capability_lineage": "true", "capability_manifest": "true"}
-    return publish.upsert_metadata(current, updates)
+    merged = {publish.METADATA_TABLE: publish.upsert_metadata(current, updates)}
+    return publish.publish_layer(spark, merged, lambda written: None, out, SETTINGS, uuid.uuid4().hex)[publish.METADATA_TABLE]

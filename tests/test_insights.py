@@ -20,6 +20,17 @@ def test_matches_sql(spark, name, scale):
     assert_same(getattr(insights, name)(spark, root), duck(root), getattr(insights, f"{name.upper()}_SQL"))
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_metric_sheet(spark, scale):
+    root = os.path.join(data_root(), scale)
+    sheet = insights.metric_sheet(spark, root)
+    assert_same(sheet.select("metric_name", "as_of_date", "value"), duck(root), insights.METRIC_VALUES_SQL)
+    rows = {r.metric_name: r for r in sheet.collect()}
+    assert len(rows) == 16 and all(r.definition for r in rows.values())
+    assert {n for n, r in rows.items() if r.currency_code == "BRL"} == {n for n in rows if n.endswith("_brl")}
+    assert rows["cancel_rate"].order_scope == "all placed orders" and rows["orders"].order_scope == "order_status = delivered"
+
+
 def test_places_without_accents_and_far_points(spark):
     """Observations made up for the test: one prefix holds most rows, and one has only missing values."""
     rows = [(1, float(i % 5), 10.0, [" São Paulo", "SAO PAULO ", "sa\u0303o paulo\u00a0", "Santos"][i % 4], "SP") for i in range(400)]

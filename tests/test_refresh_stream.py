@@ -77,3 +77,29 @@ def test_category_leaders_with_a_reachable_order_floor(spark):
     df = mk.category_leaders(spark, root, min_orders=20)
     assert {r.leader for r in df.collect()} == {"top_gmv", "worst_low_rating"}
     assert_same(df, duck(root), mk.CATEGORY_LEADERS_SQL.replace("orders >= 1000", "orders >= 20"))
+
+
+def test_settings_are_stored_and_merged(spark, tmp_path):
+    root, out = os.path.join(data_root(), "sf0.001"), str(tmp_path / "out")
+    first = {r.key: r.value for r in refresh.upsert_run_metadata(spark, root, out, {"status": "checked", "a": "1"}).collect()}
+    again = {r.key: r.value for r in refresh.upsert_run_metadata(spark, root, out, {"a": "2"}).collect()}
+    assert first["currency"] == "BRL" and first["a"] == "1" and again == {**first, "a": "2"}
+    assert {r.key: r.value for r in publish.read_metadata(spark, out, refresh.SETTINGS).collect()} == again
+
+
+def test_marts_carry_their_as_of_date_and_exports_are_whole(spark, tmp_path, monkeypatch):
+    root, out = os.path.join(data_root(), "sf0.001"), str(tmp_path / "out")
+
+    def stopped(df, key, path):
+        df.limit(1).write.csv(path)
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as m, pytest.raises(KeyboardInterrupt):
+        m.setattr(refresh, "export_csv", stopped)
+        refresh.refresh(spark, root, out)
+    overview = refresh.refresh(spark, root, out).first()
+    build = publish.latest_build(spark, out, "marts")
+    assert publish.metadata_value(publish.read_metadata(spark, out, "marts"), "as_of_date") == str(overview.as_of_date)
+    for name in refresh.MART_EXPORT_KEYS:
+        exported = spark.read.csv(os.path.join(out, "exports", build, name), header=True)
+        assert exported.count() == publish.read_published(spark, out, "marts", name).count()
