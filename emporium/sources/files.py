@@ -48,7 +48,11 @@ def read_source_csv(spark: SparkSession, path: str, contract: SourceContract, na
     their field.
     """
     texts = StructType([StructField(f.name, StringType(), True) for f in contract.schema().fields])
-    raw = _read_by_header(spark, path, texts, multiLine=True, quote='"', escape='"')
+    return _typed(_read_by_header(spark, path, texts, multiLine=True, quote='"', escape='"'), contract, na_tokens)
+
+
+def _typed(raw: DataFrame, contract: SourceContract, na_tokens: list[str]) -> DataFrame:
+    """Text columns as the contract's types."""
     cols = []
     for f in contract.schema().fields:
         c = F.col(f.name)
@@ -60,6 +64,35 @@ def read_source_csv(spark: SparkSession, path: str, contract: SourceContract, na
     return raw.select(*cols)
 
 
+def read_drifted_exports(spark: SparkSession, path: str, contract: SourceContract, na_tokens=NA_TOKENS) -> DataFrame:
+    """Read CSV exports of one table whose columns changed order and number from file to file.
+
+    Each file's columns are taken by the names in its own header, and further columns are left out. All headers
+    are read before any row: a file that lacks a column of the contract fails the job, naming both.
+    """
+    names = contract.schema().names
+    # A header is the first line of its file's first block, so one task reads it in stored order.
+    lines = spark.read.text(path).select("value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("at"))
+    headers = lines.where("at = 0").groupBy("file").agg(F.first("value").alias("header"))
+    layouts = headers.groupBy("header").agg(F.array_sort(F.collect_list("file")).alias("files")).collect()
+    if not layouts:
+        raise ValueError(f"{path}: no export with a header")
+    parts = []
+    for header, files in sorted(layouts, key=lambda r: r["files"]):
+        found = next(csv.reader([header.removeprefix("\ufeff")]))
+        missing = [n for n in names if n not in found]
+        if missing:
+            raise ValueError(f"{files[0]}: missing columns {', '.join(missing)}")
+        # Columns are read by place; names that no one asks for may repeat.
+        stored = StructType([StructField(n if n in names and found.index(n) == i else f"_{i}", StringType()) for i, n in enumerate(found)])
+        options = {"header": True, "encoding": "UTF-8", "mode": "FAILFAST", "multiLine": True, "quote": '"', "escape": '"'}
+        parts.append(spark.read.options(**options).schema(stored).csv(files).select(*names))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return _typed(out, contract, na_tokens)
+
+
 def read_typed_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read an exported table with a declared schema; a leading byte-order mark is ignored."""
     return _read_by_header(spark, path, schema)

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql.types import StructType
 
 from emporium.operators import cleaning
+from emporium.operators.contracts import CONTRACTS
 from emporium.plans import catalog
 from emporium.sources import files
 from tests.conftest import data_root
@@ -123,3 +124,17 @@ def test_short_feed_rows_are_rejected_one_by_one(spark, tmp_path):
     accepted, rejected = cleaning.clean_feed(mapped, "row_number")
     assert [r.product_id for r in accepted.collect()] == ["A"]
     assert [(r.product_id, r.reject_reason) for r in rejected.collect()] == [("B", "rating_out_of_range")]
+
+
+def test_drifted_exports_are_matched_by_header(spark, tmp_path):
+    """Yearly exports made up for the test: columns move, come and go."""
+    contract = CONTRACTS["category_translation"]
+    a, b = contract.schema().names
+    (tmp_path / "2021.csv").write_text(f"{a},{b}\nbebes,baby\n\"a\nb\",\n", encoding="utf-8")
+    (tmp_path / "2022.csv").write_text(f"﻿note,{b},note,{a}\nx,\"to\"\"ys\",y,brinquedos\n", encoding="utf-8")
+    (tmp_path / "2023.csv").write_text(f"{a},{b}\n", encoding="utf-8")
+    rows = {tuple(r) for r in files.read_drifted_exports(spark, str(tmp_path), contract).collect()}
+    assert rows == {("bebes", "baby"), ("a\nb", None), ("brinquedos", 'to"ys')}
+    (tmp_path / "2024.csv").write_text(f"{a},other\nbebes,baby\n", encoding="utf-8")
+    with pytest.raises(ValueError, match=f"2024.csv: missing columns {b}"):
+        files.read_drifted_exports(spark, str(tmp_path), contract)
