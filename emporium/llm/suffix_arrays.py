@@ -1,10 +1,11 @@
 """Removing byte strings that an earlier document already has, through suffix arrays.
 
-Reference sections (see ``passages``) are sorted by their suffixes, which gives the Burrows-Wheeler
-transform. Intervals of suffixes with a common prefix then grow from the whole array on: each step
-extends every interval by the byte in front, so common prefixes come by increasing length, and the
-expansion stops at the minimum length. What is left are the groups of equal strings of that length;
-each string is removed unless its document has the smallest id of its group.
+Reference sections (see ``passages``) are sorted by the first eight bytes of their suffixes. The byte in
+front of each suffix, in this order, is their Burrows-Wheeler transform of order eight. Suffixes with equal
+first bytes are intervals, and each step extends all intervals by the byte in front, so common prefixes
+come by increasing length. A suffix that is alone is dropped for good, and the expansion stops at the
+minimum length. What is left are the groups of equal strings of that length; each string is removed unless
+its document has the smallest id of its group.
 """
 
 from __future__ import annotations
@@ -23,32 +24,29 @@ PIECE_BYTES = 16
 
 
 def equal_strings(text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Positions of ``text`` in the order of their suffixes, and the group of equal strings each starts."""
-    n = len(text)
+    """Positions of ``text`` that start a string found elsewhere, and the group of equal strings of each.
+
+    ``length`` is 8 or more.
+    """
     padded = np.concatenate([text, np.zeros(8, np.uint8)])
-    rank = np.ndarray(n, ">u8", padded, strides=(1,)).astype(np.uint64)
-    span = 8
-    while True:
-        order = np.argsort(rank)
-        ranked = rank[order]
-        rank = np.empty(n, np.uint64)
-        rank[order] = np.cumsum(np.concatenate([[True], ranked[1:] != ranked[:-1]]))
-        if span >= length:
-            break
-        later = np.zeros(n, np.uint64)
-        later[: max(0, n - span)] = rank[span:]
-        rank, span = (rank << np.uint64(32)) | later, span * 2
-    place = np.empty(n, np.int32)
-    place[order] = np.arange(n, dtype=np.int32)
-    back = place[(order + 1) % n]  # where the suffix without the byte in front stands
-    head = text[order]
-    turn = np.concatenate([[True], head[1:] != head[:-1]])
-    interval, new = np.zeros(n, np.int32), np.zeros(n, bool)
-    for _ in range(length):
-        grown = interval[back]
-        np.not_equal(grown[1:], grown[:-1], out=new[1:])
-        np.cumsum(new | turn, dtype=np.int32, out=interval)
-    return order, interval
+    eight = np.ndarray(len(text), ">u8", padded, strides=(1,)).astype(np.uint64)
+    order = np.argsort(eight)
+    live, group = _together(order, eight[order])
+    for _ in range(length - 8):
+        longer = live - 1  # the text ends with a separator, so its first byte may follow its last
+        front = text[longer]
+        by = np.argsort(front, kind="stable")  # intervals stay in order behind each new byte
+        live, group = _together(longer[by] % len(text), group[by], front[by])
+    return live, group
+
+
+def _together(suffixes: np.ndarray, *keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The suffixes that share all keys with a neighbour, and a number for each such interval."""
+    new = np.ones(len(suffixes) + 1, bool)
+    if len(suffixes):
+        new[1:-1] = np.logical_or.reduce([k[1:] != k[:-1] for k in keys])
+    held = ~(new[:-1] & new[1:])
+    return suffixes[held], np.cumsum(new[:-1][held], dtype=np.int32) - 1
 
 
 def earlier_strings(length: int):
@@ -62,7 +60,7 @@ def earlier_strings(length: int):
         order, group = equal_strings(text, length)
         whole = (place + length <= size[row])[order]
         order, group = order[whole], group[whole]
-        least = np.full(int(group.max()) + 1, np.iinfo(np.int64).max)
+        least = np.full(int(group.max(initial=0)) + 1, np.iinfo(np.int64).max)
         own = owner[row[order]]
         np.minimum.at(least, group, own)
         hit = order[least[group] < own]
