@@ -152,7 +152,7 @@ def remove_repeats(
         times = np.minimum(np.bincount(back), 2).astype(np.uint8)
         a, b = s.start[one] * u.width, (s.start[one] + s.count[one] - 1 + search.window) * u.width
         shard, begin = np.unique(s.shard[one], return_index=True)
-        cut = lambda x: [p.tobytes() for p in np.split(x, begin[1:])]
+        cut = lambda x: [p.tobytes() for p in np.split(x, begin[1:])]
         data = [b"".join(u.data[i:j].tobytes() for i, j in zip(*p)) for p in zip(np.split(a, begin[1:]), np.split(b, begin[1:]))]
         return _table(
             chunk=[rows["chunk"][0].as_py()] * len(shard), shard=shard, bits=data,

@@ -32,7 +32,7 @@ class AttentiveRecurrent:
     def __init__(self, inputs: int, hidden: int = 6, seed: int = 3) -> None:
         rng = np.random.default_rng(seed)
         self.hidden = hidden
-        make = lambda *s: (rng.normal(size=s) * 0.3).astype(np.float32)
+        make = lambda *s: (rng.normal(size=s) * 0.3).astype(np.float32)
         self.w = {f"{n}{d}": x for d in "fb" for n, x in (("in", make(inputs, 3 * hidden)), ("rec", make(hidden, 3 * hidden)), ("bias", np.zeros(3 * hidden, np.float32)))}
         self.w |= {"att": make(2 * hidden), "out": make(2 * hidden), "base": np.zeros(1, np.float32)}
 

@@ -39,7 +39,7 @@ def test_counts(spark):
 
 def test_frequent_lines(spark):
     word = (f"w{i}" for i in range(10**9))
-    prose = lambda n: " ".join(next(word) for _ in range(n))
+    prose = lambda n: " ".join(next(word) for _ in range(n))
     menu = "Home  News\tContact " + prose(57)
     docs = [(i, f"{menu}\n{prose(100 if i % 2 else 20)}", "h" if i < 12 else None, "") for i in range(16)]
     copied = prose(60) + "\n" + prose(60)

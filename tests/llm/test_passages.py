@@ -12,7 +12,7 @@ from emporium.llm.suffix_automata import CountingAutomaton, remove_repeated_pass
 def documents(seed, joined):
     rng = random.Random(seed)
     vocabulary = [f"{chr(97 + i % 26)}é{i}" for i in range(40)]
-    some = lambda n: rng.choices(vocabulary, k=n)
+    some = lambda n: rng.choices(vocabulary, k=n)
     shared = [some(rng.randint(5, 60)) for _ in range(6)]
     docs = []
     for i in range(70):
