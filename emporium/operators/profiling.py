@@ -205,20 +205,14 @@ def profile_keys(tables: dict[str, DataFrame], candidates=CANDIDATE_KEYS) -> Dat
 
 
 def profile_times(tables: dict[str, DataFrame], columns) -> DataFrame:
-    parts = []
-    for t, c in columns:
-        s = time_stats(tables[t], c)
-        parts.append(
-            s.select(
-                F.lit(t).alias("table_name"),
-                F.lit(c).alias("column_name"),
-                F.col("valid"),
-                (F.col("rows") - F.col("valid")).alias("invalid_or_missing"),
-                "min_value",
-                "max_value",
-            )
-        )
-    return union_all(parts)
+    return time_stats(tables, columns).select(
+        "table_name",
+        "column_name",
+        "valid",
+        (F.col("rows") - F.col("valid")).alias("invalid_or_missing"),
+        "min_value",
+        "max_value",
+    )
 
 
 def time_columns_of(tables: dict[str, DataFrame], extra=("order_approved_at",)) -> list[tuple[str, str]]:

@@ -123,21 +123,27 @@ def check_unique_keys(tables: dict[str, DataFrame], contracts=CONTRACTS) -> Data
 
 
 def orphan_stats(child: DataFrame, ccol: str, parent: DataFrame, pcol: str, sample: int = 5) -> DataFrame:
-    """One row: NULL references, orphan rows and the first orphan values by string order."""
-    keys = parent.select(F.col(pcol).alias("_pk")).where(F.col("_pk").isNotNull()).distinct()
-    refs = child.select(F.col(ccol).alias("_ck"))
-    nulls = refs.agg(F.count(F.when(F.col("_ck").isNull(), 1)).cast("bigint").alias("null_rows"))
-    orphans = refs.where(F.col("_ck").isNotNull()).join(keys, F.col("_ck") == F.col("_pk"), "left_anti")
-    n_orph = orphans.agg(F.count(F.lit(1)).cast("bigint").alias("orphan_rows"))
+    """One row: NULL references, orphan rows and the first orphan values by string order.
+
+    References are counted by value before they meet the parent's keys, so a value that a third of the
+    child rows hold is one row in the join.
+    """
+    keys = parent.select(F.col(pcol).alias("_k")).where(F.col("_k").isNotNull()).distinct().withColumn("_known", F.lit(True))
+    refs = child.groupBy(F.col(ccol).alias("_k")).agg(F.count(F.lit(1)).alias("n")).join(keys, "_k", "left")
+    orphan = F.col("_k").isNotNull() & F.col("_known").isNull()
+    counts = refs.agg(
+        F.coalesce(F.sum(F.when(F.col("_k").isNull(), F.col("n"))), F.lit(0)).cast("bigint").alias("null_rows"),
+        F.coalesce(F.sum(F.when(orphan, F.col("n"))), F.lit(0)).cast("bigint").alias("orphan_rows"),
+    )
     # A report of the first few orphans: the limit is the feature.
     first = (
-        orphans.select(F.col("_ck").cast("string").alias("v"))
-        .distinct()
+        refs.where(orphan)
+        .select(F.col("_k").cast("string").alias("v"))
         .orderBy("v")
         .limit(sample)
         .agg(F.array_sort(F.collect_list("v")).alias("sample_orphans"))
     )
-    return nulls.crossJoin(n_orph).crossJoin(first)
+    return counts.crossJoin(first)
 
 
 def check_foreign_keys(tables: dict[str, DataFrame], relations=FOREIGN_KEYS) -> DataFrame:
@@ -189,16 +195,30 @@ def parse_time(c: Column, dtype) -> Column:
     return c.cast("timestamp_ntz")
 
 
-def time_stats(df: DataFrame, col: str) -> DataFrame:
-    t = parse_time(F.col(col), df.schema[col].dataType)
-    return df.agg(
-        F.count(F.col(col)).cast("bigint").alias("non_null"),
-        F.count(F.when(F.col(col).isNotNull() & t.isNull(), 1)).cast("bigint").alias("invalid"),
-        F.count(t).cast("bigint").alias("valid"),
-        F.count(F.lit(1)).cast("bigint").alias("rows"),
-        F.min(t).alias("min_value"),
-        F.max(t).alias("max_value"),
-    )
+def time_stats(tables: dict[str, DataFrame], columns: list[tuple[str, str]]) -> DataFrame:
+    """One row per (table, column): present, invalid and valid values and their bounds; one scan for each table."""
+    by_table: dict[str, list[str]] = {}
+    for table, col in columns:
+        by_table.setdefault(table, []).append(col)
+    parts = []
+    for table, cols in by_table.items():
+        stats = []
+        for c in cols:
+            t = parse_time(F.col(c), tables[table].schema[c].dataType)
+            stats.append(
+                F.struct(
+                    F.lit(table).alias("table_name"),
+                    F.lit(c).alias("column_name"),
+                    F.count(F.col(c)).cast("bigint").alias("non_null"),
+                    F.count(F.when(F.col(c).isNotNull() & t.isNull(), 1)).cast("bigint").alias("invalid"),
+                    F.count(t).cast("bigint").alias("valid"),
+                    F.count(F.lit(1)).cast("bigint").alias("rows"),
+                    F.min(t).alias("min_value"),
+                    F.max(t).alias("max_value"),
+                )
+            )
+        parts.append(tables[table].agg(F.array(*stats).alias("stats")).select(F.inline("stats")))
+    return union_all(parts)
 
 
 SOURCE_TIME_COLUMNS = [("mkt_orders", c) for c in ORDER_TIME_COLUMNS] + [
@@ -209,10 +229,9 @@ SOURCE_TIME_COLUMNS = [("mkt_orders", c) for c in ORDER_TIME_COLUMNS] + [
 
 
 def check_timestamps(tables: dict[str, DataFrame], columns=SOURCE_TIME_COLUMNS) -> DataFrame:
-    parts = []
-    for t, c in columns:
-        parts.append(time_stats(tables[t], c).select(F.lit(f"{t}.{c}").alias("check_column"), "*"))
-    out = union_all(parts).select("check_column", "non_null", "invalid", "min_value", "max_value")
+    out = time_stats(tables, columns).select(
+        F.concat_ws(".", "table_name", "column_name").alias("check_column"), "non_null", "invalid", "min_value", "max_value"
+    )
     bad = (F.col("invalid") > 0) | (
         (F.col("check_column") == "mkt_orders.order_purchase_timestamp") & (F.col("non_null") == 0)
     )

@@ -196,10 +196,11 @@ def mart_report(spark: SparkSession, w: dict[str, DataFrame], s: dict[str, DataF
     def lit_row(name: str, ok: bool) -> DataFrame:
         return spark.range(1).select(F.lit(name).alias("check"), F.lit(q.PASSED if ok else q.FAILED).alias("status"))
 
-    rows = [
-        lit_row("dwd_inputs_exist", all(w.get(t) is not None for t in WAREHOUSE_TABLES)),
-        lit_row("analytics_tables_exist", all(m.get(t) is not None for t in MART_KEYS)),
-    ]
+    inputs = all(w.get(t) is not None for t in WAREHOUSE_TABLES)
+    tables = all(m.get(t) is not None for t in MART_KEYS)
+    rows = [lit_row("dwd_inputs_exist", inputs), lit_row("analytics_tables_exist", tables)]
+    if not (inputs and tables):
+        return q.union_all(rows)
     keyed = {t: k for t, k in MART_KEYS.items() if k}
     pk = _keys_report(m, keyed)
     one_overview = m["overview"].agg(F.count(F.lit(1)).alias("n")).select(q.status_of(F.col("n") == 1).alias("status"))
