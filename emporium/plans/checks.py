@@ -174,8 +174,9 @@ MART_KEYS = {
 
 
 def build_marts(spark: SparkSession, w: dict[str, DataFrame], s: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """The six marts as lazy plans over the sources the warehouse was built from."""
+    """The six marts as plans over the order rollup, which is computed once for all that read it."""
     rollup = marts.order_rollup(s["mkt_orders"], s["mkt_customers"], s["order_items"], s["order_payments"], s["order_reviews"])
+    rollup = materialize({"rollup": rollup})["rollup"]
     rfm = marts.customer_rfm(rollup)
     return {
         "overview": marts.business_overview(rollup),

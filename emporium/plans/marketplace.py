@@ -316,8 +316,9 @@ def category_leaders(spark: SparkSession, root: str, min_orders: int = 1000) ->
 
 def mart_measures(spark: SparkSession, root: str) -> DataFrame:
     from emporium.operators import measures
+    from emporium.operators.ranking import materialize
 
-    rollup = rollup_of(spark, root)
+    rollup = materialize(rollup_of(spark, root))  # three marts read it
     return measures.mart_measures(
         marts.business_overview(rollup),
         marts.monthly_performance(rollup),
