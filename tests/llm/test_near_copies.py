@@ -1,13 +1,15 @@
 """Components of near copies match a comparison of all pairs."""
 
 import random
+import time
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from emporium.llm.components import components
-from emporium.llm.near_copies import BRANCHES, LARGE_NODE, TREES, _sketches, _ties, link_near_copies, spanning_ties
+from emporium.llm.near_copies import BRANCHES, LARGE_NODE, TREES, _sketches, _ties, link_near_copies, linked_sets, spanning_ties
 
 
 def lower(text):
@@ -59,6 +61,17 @@ def test_a_large_group_needs_few_ties(spark):
     assert {r["component"] for r in components(ties).collect()} == {0}
 
 
+def test_a_common_passage_costs_few_comparisons():
+    rng = random.Random(6)
+    passage = " ".join(f"p{i}" for i in range(30))
+    texts = [passage + " " + " ".join(f"w{rng.randrange(100_000)}" for _ in range(12)) for _ in range(8000)]
+    texts += [t + " end" for t in texts[:50]]
+    began = time.process_time()
+    found = linked_sets(pa.array(range(len(texts))), pa.array(texts), 2, 80)
+    assert time.process_time() - began < 10  # comparing all pairs takes several times as long
+    assert found["component"].to_pylist() == [*range(8000), *range(50)]
+
+
 def test_spanning_ties():
     rng = np.random.default_rng(4)
     for n in (0, 1, 5, 40, 90):
