@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from emporium.operators import marts, warehouse
-from emporium.sources.tables import read_table
+from emporium.sources.tables import read_table, table_path
 
 
 def _t(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
@@ -333,7 +333,9 @@ def streaming_monthly_performance(spark: SparkSession, root: str, out: str | Non
     from emporium.streaming.monthly import streaming_monthly_performance as run
 
     c, i, p, r = _t(spark, root, "mkt_customers", "order_items", "order_payments", "order_reviews")
-    return run(spark, root, "mkt_orders.parquet", c, i, p, r, out or default_output(spark, "order-stream"))
+    # A stream reads folders or globs; the braces match the table both as one file and as a folder of files.
+    orders = table_path(root, "{mkt_orders}")
+    return run(spark, orders, "*.parquet", c, i, p, r, out or default_output(spark, "order-stream"))
 
 
 CATEGORY_LEADERS_SQL = f"""

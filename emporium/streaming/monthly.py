@@ -74,11 +74,12 @@ def run_order_stream(
     children: dict[str, str],
     out: str,
     file_glob: str = "*.parquet",
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
 ) -> None:
-    """Consume every order file available now in ``orders_dir``, then stop.
+    """Consume every order file available now in ``orders_dir`` (a folder or a glob), then stop.
 
-    Files are taken oldest first, ``max_files_per_trigger`` per micro-batch; rerun to pick
+    All of them are one micro-batch, as each batch reads the child aggregates once; with
+    ``max_files_per_trigger`` they are taken oldest first, so many at a time. Rerun to pick
     up files that landed since.
     """
     schema = spark.read.option("pathGlobFilter", file_glob).parquet(orders_dir).schema
@@ -89,14 +90,12 @@ def run_order_stream(
         partials = marts.monthly_partials(rollup_batch(batch, kids))
         partials.write.mode("overwrite").parquet(f"{state}/batch_id={batch_id}")
 
-    stream = (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .option("pathGlobFilter", file_glob)
-        .parquet(orders_dir)
-    )
+    stream = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
+    if max_files_per_trigger:
+        stream = stream.option("maxFilesPerTrigger", max_files_per_trigger)
     q = (
-        stream.writeStream.foreachBatch(write_batch)
+        stream.parquet(orders_dir)
+        .writeStream.foreachBatch(write_batch)
         .option("checkpointLocation", f"{out.rstrip('/')}/checkpoint")
         .trigger(availableNow=True)
         .start()

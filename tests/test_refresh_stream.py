@@ -62,6 +62,19 @@ def test_stream_restart_counts_every_order_once(spark, tmp_path):
     assert_same(monthly.current_mart(spark, out), duck(root), mk.MONTHLY_PERFORMANCE_SQL)
 
 
+@pytest.mark.parametrize("files", [0, 3])
+def test_stream_reads_a_table_of_one_or_many_files(spark, tmp_path, files):
+    root = os.path.join(data_root(), "sf0.001")
+    for name in ("mkt_customers", "order_items", "order_payments", "order_reviews"):
+        shutil.copy(os.path.join(root, f"{name}.parquet"), tmp_path / f"{name}.parquet")
+    orders = spark.read.parquet(os.path.join(root, "mkt_orders.parquet"))
+    if files:
+        orders.repartition(files).write.parquet(str(tmp_path / "mkt_orders.parquet"))
+    else:
+        shutil.copy(os.path.join(root, "mkt_orders.parquet"), tmp_path / "mkt_orders.parquet")
+    assert_same(mk.streaming_monthly_performance(spark, str(tmp_path)), duck(root), mk.MONTHLY_PERFORMANCE_SQL)
+
+
 def test_category_leaders_and_mart_measures(spark):
     root = os.path.join(data_root(), "sf0.01")
     assert_same(mk.category_leaders(spark, root), duck(root), mk.CATEGORY_LEADERS_SQL)
