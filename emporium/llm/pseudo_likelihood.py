@@ -6,8 +6,9 @@ A word's probability joins what the corpus remembers with what a small network e
 - All documents are counted: how often each word stands between the same two neighbours, and how often
   anything does. The word being scored leaves itself out, so only other places speak for it.
 - The network reads two words on either side and predicts the class of the hidden word: the most frequent
-  words are classes of their own, the others are grouped with words about as frequent. Its expectation
-  counts as much as ``PRIOR`` places, which decides between neighbours that were hardly ever seen.
+  words are classes of their own, the others are grouped with words about as frequent. It learns from every
+  place of every document: each task trains on its own, and the mean of their weights starts the next round, with other documents.
+  Its expectation counts as much as ``PRIOR`` places, which decides between neighbours that were hardly ever seen.
 
 Counts are exchanged between chunks of documents and shards of neighbours, whose numbers grow with the corpus.
 A chunk sends each different window once, so a passage that very many documents share doesn't fill a shard.
@@ -15,6 +16,7 @@ A chunk sends each different window once, so a passage that very many documents
 
 from __future__ import annotations
 
+import copy
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -26,15 +28,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from emporium.llm.recurrent import Adam
-from emporium.llm.text import Words, bounded_batches, column, map_runs, mix, runs, words
+from emporium.llm.text import Words, bounded_batches, column, mix, runs, words
 from emporium.sources.tables import read_table
 
 #: Hash buckets that decide on the class of a word.
 BUCKETS = 1 << 16
 CLASSES = 64
 SINGLE_WORDS = 32
-#: About how many places of all documents the network learns from.
-TRAINING_PLACES = 200_000
+#: In how many rounds the network learns, each from its share of the documents, and the places of a step.
+ROUNDS = 3
+STEP_PLACES = 4096
 SIDES = (-2, -1, 1, 2)
 #: How many places of the corpus the network's expectation is worth.
 PRIOR = 2.0
@@ -83,28 +86,46 @@ class Network:
         self.w = {"side": make(len(SIDES), CLASSES + 1, hidden), "bias": make(hidden), "out": make(hidden, CLASSES), "base": make(CLASSES)}
 
     def _hidden(self, context: np.ndarray) -> np.ndarray:
-        return np.tanh(sum(self.w["side"][i][context[:, i]] for i in range(len(SIDES))) + self.w["bias"])
+        h = self.w["side"][0].take(context[:, 0], axis=0) + self.w["bias"]
+        for i in range(1, len(SIDES)):
+            h += self.w["side"][i].take(context[:, i], axis=0)
+        return np.tanh(h, out=h)
 
     def log_probabilities(self, context: np.ndarray) -> np.ndarray:
-        z = self._hidden(context) @ self.w["out"] + self.w["base"]
-        z -= z.max(1, keepdims=True)
-        return z - np.log(np.exp(z).sum(1, keepdims=True))
-
-    def fit(self, context: np.ndarray, target: np.ndarray, epochs: int = 4, batch: int = 512) -> None:
-        rng, adam = np.random.default_rng(9), Adam(self.w, 0.01)
-        for _ in range(epochs):
-            order = rng.permutation(len(target))
-            for i in range(0, len(order), batch):
-                c, y = context[order[i : i + batch]], target[order[i : i + batch]]
-                error = np.exp(self.log_probabilities(c))
-                error[np.arange(len(y)), y] -= 1
-                error /= len(y)
-                h = self._hidden(c)
-                down = (error @ self.w["out"].T) * (1 - h * h)
-                side = np.zeros_like(self.w["side"])
-                for k in range(len(SIDES)):
-                    np.add.at(side[k], c[:, k], down)
-                adam.update({"side": side, "bias": down.sum(0), "out": h.T @ error, "base": error.sum(0)})
+        z = self._hidden(context) @ self.w["out"]
+        z += self.w["base"]
+        z -= z.max(initial=0)
+        z -= np.log(np.exp(z) @ np.ones((CLASSES, 1), np.float32))
+        return z
+
+    def fit(self, context: np.ndarray, target: np.ndarray, adam: Adam) -> None:
+        """One pass over the places, in steps of ``STEP_PLACES``; few places make up to 32 smaller steps."""
+        order = np.random.default_rng(9).permutation(len(target))
+        steps = max(len(order) // STEP_PLACES, min(len(order) // 64, 32), 1)
+        hidden = len(self.w["bias"])
+        weight = (context + np.arange(len(SIDES)) * (CLASSES + 1)) * hidden
+        for at in np.array_split(order, steps) if len(order) else ():
+            n = len(at)
+            h = self._hidden(context[at])
+            error = h @ self.w["out"]
+            error += self.w["base"]
+            error -= error.max()
+            np.exp(error, out=error)
+            error /= (error @ np.full(CLASSES, n, np.float32))[:, None]
+            error[np.arange(n), target[at]] -= np.float32(1 / n)
+            down = (error @ self.w["out"].T) * (1 - h * h)
+            side = np.zeros(self.w["side"].size, np.float32)
+            for k in range(len(SIDES)):
+                np.add.at(side, (weight[at, k, None] + np.arange(hidden)).ravel(), down.ravel())
+            adam.update({"side": side.reshape(self.w["side"].shape), "bias": down.sum(0), "out": h.T @ error, "base": error.sum(0)})
+
+    def flat(self) -> np.ndarray:
+        return np.concatenate([x.ravel() for x in self.w.values()])
+
+    def set_flat(self, values: np.ndarray) -> None:
+        ends = np.cumsum([x.size for x in self.w.values()])
+        for x, part in zip(self.w.values(), np.split(values, ends[:-1])):
+            x[:] = part.reshape(x.shape)
 
 
 def _buckets(w: Words) -> np.ndarray:
@@ -130,28 +151,39 @@ def _counts(docs: DataFrame) -> np.ndarray:
     return counts
 
 
-def learn(docs: DataFrame, places: int = TRAINING_PLACES) -> tuple[Classes, Network]:
-    """Classes from all documents, and a network from about ``places`` of their places."""
+def learn(docs: DataFrame) -> tuple[Classes, Network]:
+    """Classes and a network from all places of ``docs(text)``."""
     counts = _counts(docs)
-    classes = Classes.from_counts(counts)
-    share = min(1.0, places / max(counts.sum(), 1))
-
-    def sample(run: pa.RecordBatch) -> pa.RecordBatch:
-        w = words(column(run, "text"), lower=True)
-        bucket = _buckets(w)
-        # A place is drawn by its word and its number in the run, so a repeated task draws the same.
-        draw = mix(w.hash + np.arange(len(w.hash), dtype=np.uint64)) >> np.uint64(11)
-        at = np.flatnonzero(draw < share * 2.0**53)
-        rows = np.column_stack([classes.contexts(w, bucket, at), classes.of[bucket[at]]])
-        return pa.RecordBatch.from_arrays([pa.array([r.tobytes() for r in rows.astype(np.uint8)], pa.binary())], ["row"])
-
-    rows = map_runs(docs.select("text"), sample, "row binary").collect()
-    drawn = np.frombuffer(b"".join(sorted(bytes(r["row"]) for r in rows)), np.uint8).reshape(-1, 5).astype(np.int64)
-    network = Network()
-    network.fit(drawn[:, :4], drawn[:, 4])
+    classes, network = Classes.from_counts(counts), Network()
+    network.w["base"][:] = np.log(np.bincount(classes.of, classes.size, CLASSES) / classes.size.sum())
+    for turn in range(ROUNDS):
+        share = docs.where(F.pmod(F.xxhash64("text"), F.lit(ROUNDS)) == turn)
+        network.set_flat(_train(share, classes, network, 0.01 / (turn + 1)))
     return classes, network
 
 
+def _train(docs: DataFrame, classes: Classes, network: Network, rate: float) -> np.ndarray:
+    """The mean of the weights that tasks reach from ``network`` with their documents, by their numbers of places."""
+    start = docs.sparkSession.sparkContext.broadcast((classes, network))
+
+    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        classes, network = copy.deepcopy(start.value)
+        adam, places = Adam(network.w, rate), 0
+        for batch in batches:
+            for run in runs(batch):
+                w = words(column(run, "text"), lower=True)
+                bucket = _buckets(w)
+                network.fit(classes.contexts(w, bucket, np.arange(len(bucket))), classes.of[bucket], adam)
+                places += len(bucket)
+        if places:
+            weights = np.append(network.flat().astype(float), 1) * places
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(weights))), pa.array(weights)], ["i", "weight"])
+
+    found = docs.select("text").mapInArrow(train, "i long, weight double").groupBy("i").agg(F.sum("weight"))
+    total = np.array([weight for _, weight in sorted(found.collect())])  # a row for each weight, whatever the input
+    return total[:-1] / total[-1] if len(total) else network.flat()
+
+
 @dataclass
 class Windows:
     """The different windows and words of a chunk, ordered by shard, and which of them each place has."""
@@ -271,8 +303,8 @@ def score_documents(docs: DataFrame, training: DataFrame | None = None, keep: li
         bucket = _buckets(w)
         # Of the words in a bucket, each has its share of it; half a place is set aside for words never seen.
         expected = classes.within[bucket] + np.log(np.maximum(seen[found.word] - 0.5, 0.5) / (classes.size[bucket] + 1))
-        for i in range(0, len(bucket), 16_384):
-            at = np.arange(i, min(i + 16_384, len(bucket)))
+        for i in range(0, len(bucket), 4096):
+            at = np.arange(i, min(i + 4096, len(bucket)))
             expected[at] += network.log_probabilities(classes.contexts(w, bucket, at))[at - i, classes.of[bucket[at]]]
         score = np.log((seen[found.window] + PRIOR * np.exp(expected)) / (total[found.window] + PRIOR))
         sums = np.bincount(w.text, score, len(w.counts))

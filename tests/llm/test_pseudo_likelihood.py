@@ -57,6 +57,20 @@ def test_equals_direct_count(spark):
     assert np.allclose([r.log_probability for r in got], direct(texts, (texts[:40], learn(part)), 0), atol=1e-3)
 
 
+def test_network_learns_from_every_place(spark):
+    rng = random.Random(7)
+    vocabulary = [f"w{i}" for i in range(200)]
+    texts = [" ".join(rng.choices(vocabulary, range(1, 201), k=2000)) for _ in range(400)]
+
+    def weights(last):
+        df = spark.createDataFrame([(t,) for t in [*texts, last]], "text string")
+        return np.concatenate([x.ravel() for x in learn(df)[1].w.values()])
+
+    one = weights("w198 w122")
+    assert np.allclose(one, weights("w198 w122"), atol=1e-6)
+    assert not np.allclose(one, weights("w122 w198"), atol=1e-6)
+
+
 def test_word_order_matters(spark):
     rng = random.Random(4)
     phrase = "one two three four five six seven eight nine ten".split()
