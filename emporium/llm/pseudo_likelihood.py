@@ -70,13 +70,22 @@ class Classes:
     def contexts(self, w: Words, bucket: np.ndarray, at: np.ndarray) -> np.ndarray:
         """Classes of the words beside the places ``at``; beyond the text stands a class of its own."""
         text = np.searchsorted(w.first, at, "right") - 1
-        out = np.full((len(at), len(SIDES)), CLASSES)
+        out = np.full((len(at), len(SIDES)), CLASSES, np.uint8)
         for i, side in enumerate(SIDES):
             inside = (at + side >= w.first[text]) & (at + side < w.first[text + 1])
             out[inside, i] = self.of[bucket[at[inside] + side]]
         return out
 
 
+def _class_sums(rows: np.ndarray, of: np.ndarray) -> np.ndarray:
+    """The sum of the rows of each class, with a row for places beyond the text; sorted first, as ``np.add.at`` is slow on copied arrays."""
+    size = np.bincount(of, minlength=CLASSES + 1)
+    used = np.flatnonzero(size)
+    out = np.zeros((CLASSES + 1, rows.shape[1]), rows.dtype)
+    out[used] = np.add.reduceat(rows.take(np.argsort(of, kind="stable"), axis=0), (np.cumsum(size) - size)[used])
+    return out
+
+
 class Network:
     """Log-probabilities of the hidden class from the classes around it."""
 
@@ -102,11 +111,9 @@ class Network:
         """One pass over the places, in steps of ``STEP_PLACES``; few places make up to 32 smaller steps."""
         order = np.random.default_rng(9).permutation(len(target))
         steps = max(len(order) // STEP_PLACES, min(len(order) // 64, 32), 1)
-        hidden = len(self.w["bias"])
-        weight = (context + np.arange(len(SIDES)) * (CLASSES + 1)) * hidden
         for at in np.array_split(order, steps) if len(order) else ():
-            n = len(at)
-            h = self._hidden(context[at])
+            n, beside = len(at), context[at]
+            h = self._hidden(beside)
             error = h @ self.w["out"]
             error += self.w["base"]
             error -= error.max()
@@ -114,10 +121,8 @@ class Network:
             error /= (error @ np.full(CLASSES, n, np.float32))[:, None]
             error[np.arange(n), target[at]] -= np.float32(1 / n)
             down = (error @ self.w["out"].T) * (1 - h * h)
-            side = np.zeros(self.w["side"].size, np.float32)
-            for k in range(len(SIDES)):
-                np.add.at(side, (weight[at, k, None] + np.arange(hidden)).ravel(), down.ravel())
-            adam.update({"side": side.reshape(self.w["side"].shape), "bias": down.sum(0), "out": h.T @ error, "base": error.sum(0)})
+            side = np.stack([_class_sums(down, of) for of in beside.T])
+            adam.update({"side": side, "bias": down.sum(0), "out": h.T @ error, "base": error.sum(0)})
 
     def flat(self) -> np.ndarray:
         return np.concatenate([x.ravel() for x in self.w.values()])
@@ -206,7 +211,8 @@ class Windows:
         around, word = around[one], word[one]
         shard = ((mix(around) >> np.uint64(20)) % np.uint64(shards)).astype(np.int64)
         key = around << np.uint64(28) >> np.uint64(8) | word >> np.uint64(44)
-        by = np.lexsort((key, shard))
+        by = np.argsort(key, kind="stable")
+        by = by[np.argsort(shard[by].astype(np.min_scalar_type(shards)), kind="stable")]  # small numbers sort faster
         rank = np.empty(len(by), np.int64)
         rank[by] = np.arange(len(by))
         return cls(shard[by], key[by], times[by], *np.split(rank[back], 2))

@@ -1,13 +1,16 @@
 """Scores equal a direct count, prefer real word order on unseen documents, and know texts that occur again."""
 
 import math
+import pickle
 import random
+import time
 from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 
 from emporium.llm.pseudo_likelihood import CLASSES, PRIOR, Classes, Network, _buckets, learn, score_documents
+from emporium.llm.recurrent import Adam
 from emporium.llm.text import words
 
 
@@ -17,6 +20,22 @@ def test_probabilities_sum_to_one():
     assert np.allclose(np.exp(Network().log_probabilities(np.array([[1, 2, 3, CLASSES]]))).sum(), 1, atol=1e-5)
 
 
+def test_a_sent_network_learns_as_fast_as_a_new_one():
+    """Tasks train a network that was pickled on its way to them."""
+    rng = np.random.default_rng(1)
+    context, target = rng.integers(0, CLASSES + 1, (40_000, 4)), rng.integers(0, CLASSES, 40_000)
+
+    def learnt(network):
+        start = time.process_time()
+        network.fit(context, target, Adam(network.w, 0.01))
+        return time.process_time() - start, network.flat()
+
+    new = [learnt(Network()) for _ in range(5)]
+    sent = [learnt(pickle.loads(pickle.dumps(Network()))) for _ in range(5)]
+    assert np.array_equal(new[0][1], sent[0][1])
+    assert min(t for t, _ in sent) < 2 * min(t for t, _ in new)
+
+
 def direct(texts, known, own):
     """Log-probability of each text, counted word by word over ``known``."""
     classes, network = known[1]
