@@ -77,15 +77,6 @@ class Classes:
         return out
 
 
-def _class_sums(rows: np.ndarray, of: np.ndarray) -> np.ndarray:
-    """The sum of the rows of each class, with a row for places beyond the text; sorted first, as ``np.add.at`` is slow on copied arrays."""
-    size = np.bincount(of, minlength=CLASSES + 1)
-    used = np.flatnonzero(size)
-    out = np.zeros((CLASSES + 1, rows.shape[1]), rows.dtype)
-    out[used] = np.add.reduceat(rows.take(np.argsort(of, kind="stable"), axis=0), (np.cumsum(size) - size)[used])
-    return out
-
-
 class Network:
     """Log-probabilities of the hidden class from the classes around it."""
 
@@ -111,6 +102,7 @@ class Network:
         """One pass over the places, in steps of ``STEP_PLACES``; few places make up to 32 smaller steps."""
         order = np.random.default_rng(9).permutation(len(target))
         steps = max(len(order) // STEP_PLACES, min(len(order) // 64, 32), 1)
+        hidden = len(self.w["bias"])
         for at in np.array_split(order, steps) if len(order) else ():
             n, beside = len(at), context[at]
             h = self._hidden(beside)
@@ -121,8 +113,13 @@ class Network:
             error /= (error @ np.full(CLASSES, n, np.float32))[:, None]
             error[np.arange(n), target[at]] -= np.float32(1 / n)
             down = (error @ self.w["out"].T) * (1 - h * h)
-            side = np.stack([_class_sums(down, of) for of in beside.T])
-            adam.update({"side": side, "bias": down.sum(0), "out": h.T @ error, "base": error.sum(0)})
+            # ``np.add.at`` is many times slower where a data type was pickled, as that of a sent network's weights.
+            down = down.view(np.float32)
+            side = np.zeros(self.w["side"].size, np.float32)
+            weight = (beside + np.arange(len(SIDES)) * (CLASSES + 1)) * hidden
+            for k in range(len(SIDES)):
+                np.add.at(side, (weight[:, k, None] + np.arange(hidden)).ravel(), down.ravel())
+            adam.update({"side": side.reshape(self.w["side"].shape), "bias": down.sum(0), "out": h.T @ error, "base": error.sum(0)})
 
     def flat(self) -> np.ndarray:
         return np.concatenate([x.ravel() for x in self.w.values()])
