@@ -91,17 +91,41 @@ def read_present(spark: SparkSession, root: str, names) -> dict[str, DataFrame |
     return out
 
 
+def key_digest(*key: str) -> Column:
+    """16 bytes that stand for a key where keys are only compared; empty when a part is NULL.
+
+    Checks compare every key of every table, so their shuffles carry MD5 digests instead of long or
+    composite keys. Parts are digested one by one, so ("a", "bc") and ("ab", "c") stay different.
+    """
+    parts = [F.md5(F.col(k).cast("string")) for k in key]
+    return F.coalesce(F.unhex(parts[0] if len(parts) == 1 else F.md5(F.concat(*parts))), F.lit("").cast("binary"))
+
+
+def key_counts(df: DataFrame, key: list[str], name: str = "n") -> DataFrame:
+    """Rows of each key, as (_k, n); all rows with a NULL key part are one group.
+
+    Checks that read the same key of the same table through this share one shuffle.
+    """
+    return df.groupBy(key_digest(*key).alias("_k")).agg(F.count(F.lit(1)).alias(name))
+
+
 def key_stats(df: DataFrame, key: list[str]) -> DataFrame:
     """One row: rows with a NULL key part, rows in repeated full keys, and distinct full keys."""
-    g = df.groupBy(*key).agg(F.count(F.lit(1)).alias("n"))
-    any_null = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in key])
-    return g.agg(
-        F.coalesce(F.sum(F.when(any_null, F.col("n"))), F.lit(0)).cast("bigint").alias("null_key_rows"),
-        F.coalesce(F.sum(F.when(~any_null & (F.col("n") > 1), F.col("n"))), F.lit(0)).cast("bigint").alias("duplicate_rows"),
-        F.count(F.when(~any_null, 1)).cast("bigint").alias("distinct_keys"),
+    full = F.length("_k") > 0
+    return key_counts(df, key).agg(
+        F.coalesce(F.sum(F.when(~full, F.col("n"))), F.lit(0)).cast("bigint").alias("null_key_rows"),
+        F.coalesce(F.sum(F.when(full & (F.col("n") > 1), F.col("n"))), F.lit(0)).cast("bigint").alias("duplicate_rows"),
+        F.count(F.when(full, 1)).cast("bigint").alias("distinct_keys"),
     )
 
 
+def joined_rows(left: DataFrame, lkey: list[str], right: DataFrame, rkey: list[str]) -> DataFrame:
+    """One row: how many rows the inner join of two tables on a key has, from the rows of each key on both sides."""
+    both = key_counts(left, lkey).join(key_counts(right, rkey, "m"), "_k", "inner")
+    pairs = F.sum(F.when(F.length("_k") > 0, F.col("n") * F.col("m")))
+    return both.agg(F.coalesce(pairs, F.lit(0)).cast("bigint").alias("observed"))
+
+
 def check_unique_keys(tables: dict[str, DataFrame], contracts=CONTRACTS) -> DataFrame:
     """Each declared key: no NULL part and no duplicate, counting every row of a duplicate group."""
     parts = []
@@ -122,6 +146,16 @@ def check_unique_keys(tables: dict[str, DataFrame], contracts=CONTRACTS) -> Data
     return out.withColumn("status", status_of((F.col("null_key_rows") == 0) & (F.col("duplicate_rows") == 0)))
 
 
+def orphan_counts(child: DataFrame, ccol: str, parent: DataFrame, pcol: str) -> DataFrame:
+    """One row: NULL references and orphan rows."""
+    refs = key_counts(child, [ccol]).join(key_counts(parent, [pcol], "parents"), "_k", "left")
+    full = F.length("_k") > 0
+    return refs.agg(
+        F.coalesce(F.sum(F.when(~full, F.col("n"))), F.lit(0)).cast("bigint").alias("null_rows"),
+        F.coalesce(F.sum(F.when(full & F.col("parents").isNull(), F.col("n"))), F.lit(0)).cast("bigint").alias("orphan_rows"),
+    )
+
+
 def orphan_stats(child: DataFrame, ccol: str, parent: DataFrame, pcol: str, sample: int = 5) -> DataFrame:
     """One row: NULL references, orphan rows and the first orphan values by string order.
 
@@ -146,12 +180,14 @@ def orphan_stats(child: DataFrame, ccol: str, parent: DataFrame, pcol: str, samp
     return counts.crossJoin(first)
 
 
-def check_foreign_keys(tables: dict[str, DataFrame], relations=FOREIGN_KEYS) -> DataFrame:
+def check_foreign_keys(tables: dict[str, DataFrame], relations=FOREIGN_KEYS, samples: bool = True) -> DataFrame:
+    """NULL references and orphans of each relation; ``samples`` adds the first orphan values."""
+    stats = orphan_stats if samples else orphan_counts
     parts = []
     for child, ccol, parent, pcol in relations:
-        s = orphan_stats(tables[child], ccol, tables[parent], pcol)
+        s = stats(tables[child], ccol, tables[parent], pcol)
         parts.append(s.select(F.lit(relation_name(child, ccol, parent, pcol)).alias("relation"), "*"))
-    out = union_all(parts).select("relation", "null_rows", "orphan_rows", "sample_orphans")
+    out = union_all(parts)
     return out.withColumn("status", status_of((F.col("null_rows") == 0) & (F.col("orphan_rows") == 0)))
 
 
@@ -325,13 +361,7 @@ def check_warehouse_counts(warehouse: dict[str, DataFrame], sources: dict[str, D
     for w, s in pairs:
         exp = sources[s].agg(F.count(F.lit(1)).cast("bigint").alias("expected"))
         parts.append(_count_row(w, warehouse[w]).crossJoin(exp))
-    persons = (
-        sources["mkt_customers"]
-        .where(F.col("customer_unique_id").isNotNull())
-        .select("customer_unique_id")
-        .distinct()
-        .agg(F.count(F.lit(1)).cast("bigint").alias("expected"))
-    )
+    persons = key_stats(sources["mkt_customers"], ["customer_unique_id"]).select(F.col("distinct_keys").alias("expected"))
     parts.append(_count_row("dim_customer", warehouse["dim_customer"]).crossJoin(persons))
     return union_all(parts).withColumn("status", status_of(F.col("observed") == F.col("expected")))
 
@@ -340,23 +370,21 @@ def check_identity_mapping(warehouse: dict[str, DataFrame], sources: dict[str, D
     """Bridge, order identities and reviews join back to their sources on two columns."""
     cust = sources["mkt_customers"].select("customer_id", "customer_unique_id")
     bridge = warehouse["bridge_customer_identity"]
-    b = bridge.join(cust, ["customer_id", "customer_unique_id"], "inner")
+    person = ["customer_id", "customer_unique_id"]
+    b = joined_rows(bridge, person, cust, person)
     fo = warehouse["fact_orders"].select("order_id", "customer_id", "customer_unique_id")
     o = fo.join(sources["mkt_orders"].select("order_id"), "order_id", "inner").join(
         cust, ["customer_id", "customer_unique_id"], "inner"
     )
-    fr = warehouse["fact_reviews"].select("source_review_id", "order_id")
-    rv = fr.join(
-        sources["order_reviews"].select(F.col("review_id").alias("source_review_id"), "order_id"),
-        ["source_review_id", "order_id"],
-        "inner",
+    rv = joined_rows(
+        warehouse["fact_reviews"], ["source_review_id", "order_id"], sources["order_reviews"], ["review_id", "order_id"]
     )
     parts = [
-        _count_row("bridge_mapping", b, "check").crossJoin(_count_row("x", bridge).select(F.col("observed").alias("expected"))),
+        b.select(F.lit("bridge_mapping").alias("check"), "observed").crossJoin(_count_row("x", bridge).select(F.col("observed").alias("expected"))),
         _count_row("order_identity", o, "check").crossJoin(
             _count_row("x", warehouse["fact_orders"]).select(F.col("observed").alias("expected"))
         ),
-        _count_row("review_source_mapping", rv, "check").crossJoin(
+        rv.select(F.lit("review_source_mapping").alias("check"), "observed").crossJoin(
             _count_row("x", warehouse["fact_reviews"]).select(F.col("observed").alias("expected"))
         ),
     ]
@@ -412,11 +440,13 @@ def check_date_coverage(dim_date: DataFrame, orders: DataFrame, items: DataFrame
 
 def check_join_fanout(items: DataFrame, orders: DataFrame, products: DataFrame, sellers: DataFrame) -> DataFrame:
     before = items.agg(F.count(F.lit(1)).alias("rows_before"), money_sum("price").alias("amount_before"))
+    # The smaller parents come first, so that rows meet the orders with nothing but their order and price.
     joined = (
         items.select("order_id", "product_id", "seller_id", "price")
-        .join(orders.select("order_id"), "order_id", "inner")
-        .join(products.select("product_id"), "product_id", "inner")
         .join(sellers.select("seller_id"), "seller_id", "inner")
+        .join(products.select("product_id"), "product_id", "inner")
+        .select(key_digest("order_id").alias("_k"), "price")
+        .join(orders.where(F.col("order_id").isNotNull()).select(key_digest("order_id").alias("_k")), "_k", "inner")
     )
     after = joined.agg(F.count(F.lit(1)).alias("rows_after"), money_sum("price").alias("amount_after"))
     j = before.crossJoin(after).select(

@@ -117,7 +117,7 @@ def _keys_report(tables: dict[str, DataFrame], keys: dict[str, list[str]]) -> Da
 
 
 def _orphans_report(relations) -> DataFrame:
-    parts = [quality.orphan_stats(c, cc, p, pc).select(F.lit(n).alias("relation"), "*") for n, c, cc, p, pc in relations]
+    parts = [quality.orphan_counts(c, cc, p, pc).select(F.lit(n).alias("relation"), "*") for n, c, cc, p, pc in relations]
     out = quality.union_all(parts)
     return out.withColumn("status", quality.status_of(F.col("orphan_rows") == 0))
 

@@ -45,7 +45,7 @@ def _source_gate(spark: SparkSession, s: dict[str, DataFrame | None]) -> None:
     if all(v is not None for v in s.values()):
         rows += [
             quality.summarize("unique_keys", quality.check_unique_keys(s)),
-            quality.summarize("foreign_keys", quality.check_foreign_keys(s)),
+            quality.summarize("foreign_keys", quality.check_foreign_keys(s, samples=False)),
             quality.summarize("amounts_and_scores", quality.check_amounts_and_scores(s["order_items"], s["order_payments"], s["order_reviews"])),
             quality.summarize("timestamps", quality.check_timestamps(s)),
         ]

@@ -77,7 +77,7 @@ def write_build(tables: dict[str, DataFrame], root: str, layer: str, build_id: s
     paths = {}
     for name, df in tables.items():
         p = f"{build_path(root, layer, build_id)}/{name}"
-        df.write.mode("overwrite").parquet(p)
+        df.write.mode("overwrite").option("compression", "zstd").parquet(p)
         paths[name] = p
     return paths
 
